@@ -7,6 +7,7 @@ job never has to delete anything it did not create itself.
 
 from __future__ import annotations
 
+import tempfile
 import time
 import uuid
 
@@ -24,6 +25,10 @@ def checkpoint_root(spark: SparkSession) -> str:
             root = None
     if not root:
         root = sc.getCheckpointDir()
+    if not root and sc.master.startswith("local"):
+        # A single-machine session without a configured folder: take a fresh one.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        root = sc.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "No shared folder configured: set spark.checkpoint.dir (or call "
