@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from affectlab.operators import hashtags, shapes, symbols
-from affectlab.operators.lexicon import build_lexicon
+from affectlab.operators.lexicon import build_lexicon, lexicon_tokens, single_words
 from affectlab.runtime import new_run_dir, path_exists
 from affectlab.sinks import files, jdbc
 from affectlab.sinks.tables import read_current, write_version
@@ -273,3 +273,68 @@ def analyze_messages(spark: SparkSession, t: Tables, out_dir: str) -> dict[str,
 def message_analysis(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     paths = analyze_messages(spark, Tables(spark, root), out_dir or new_run_dir(spark, "message_analysis"))
     return spark.read.parquet(paths["hashtag_counts"])
+
+
+# ------------------------------------------------------- incremental lexicon refresh
+
+
+def _replace_files(current: DataFrame | None, delivery: DataFrame | None) -> DataFrame | None:
+    """The latest version of every file: delivered files replace all their earlier lines."""
+    if delivery is None:
+        return current
+    if current is None:
+        return delivery
+    kept = current.join(delivery.select("path").distinct(), "path", "left_anti")
+    return kept.unionByName(delivery)
+
+
+def refresh_lexicon(
+    spark: SparkSession,
+    store_dir: str,
+    word_delivery: DataFrame | None = None,
+    score_delivery: DataFrame | None = None,
+) -> DataFrame:
+    """Apply one delivery of whole files to the stored lexicon and return it.
+
+    A delivered file replaces every line of its earlier version. Only the emotions the
+    delivery touches are recomputed: the folders of delivered word lists, and every
+    emotion holding a lemma scored by an old or new version of a delivered score
+    file. Their rows replace the old ones in a new version of ``<store>/lexicon``; the
+    other emotions' rows are carried over unchanged.
+    """
+    words_dir, scores_dir, lexicon_dir = f"{store_dir}/word_lines", f"{store_dir}/score_lines", f"{store_dir}/lexicon"
+    old_words, old_scores = read_current(spark, words_dir), read_current(spark, scores_dir)
+    old_lexicon = read_current(spark, lexicon_dir, LEXICON_SCHEMA)
+    words = _replace_files(old_words, word_delivery)
+    scores = _replace_files(old_scores, score_delivery)
+    if words is None:
+        raise ValueError("no word-list lines delivered yet")
+    words = spark.read.parquet(write_version(words, words_dir))
+    if scores is not None:
+        scores = spark.read.parquet(write_version(scores, scores_dir))
+    else:
+        scores = spark.createDataFrame([], "path string, line_no bigint, line string")
+
+    scanned = lex_sources.lexicon_scan(words)
+    touched = []
+    if word_delivery is not None:
+        touched.append(lex_sources.lexicon_scan(word_delivery).select("feeling"))
+    if score_delivery is not None:
+        changed_paths = score_delivery.select("path").distinct()
+        versions = score_delivery if old_scores is None else score_delivery.unionByName(
+            old_scores.join(changed_paths, "path", "left_semi")
+        )
+        scored = lex_sources.score_scan(versions).select("lemma").distinct()
+        lemmas = single_words(lexicon_tokens(scanned)).select("feeling", "lemma")
+        touched.append(lemmas.join(scored, "lemma", "left_semi").select("feeling"))
+    if old_lexicon is None or not touched:
+        fresh = build_lexicon(scanned, lex_sources.score_scan(scores))
+        return spark.read.schema(LEXICON_SCHEMA).parquet(write_version(fresh, lexicon_dir))
+    affected = touched[0]
+    for extra in touched[1:]:
+        affected = affected.unionByName(extra)
+    affected = affected.distinct()
+    recomputed = build_lexicon(scanned.join(affected, "feeling", "left_semi"), lex_sources.score_scan(scores))
+    carried = old_lexicon.join(affected, "feeling", "left_anti")
+    merged = carried.unionByName(recomputed)
+    return spark.read.schema(LEXICON_SCHEMA).parquet(write_version(merged, lexicon_dir))
