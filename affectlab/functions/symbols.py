@@ -3,7 +3,7 @@
 Two match rules are offered:
 
 * ``substring`` - a token counts in a list when some entry of the list *contains* the
-  token. This is the rule of the original job; it makes single letters such as ``D``
+  token. This is the historical rule of the analysis; it makes single letters such as ``D``
   or ``o`` count as emoticons and the empty token count in every non-empty list.
 * ``exact`` - a token counts only when it equals an entry. This is the rule to use
   for analysis.

@@ -10,11 +10,16 @@ from affectlab.sources.dictionaries import TextDictionaries
 
 
 def with_clean(corpus: DataFrame, dictionaries: TextDictionaries, text_col: str = "text") -> DataFrame:
-    """Adds ``clean``: the cleaned text (null stays null)."""
-    return corpus.withColumn(
-        "clean",
-        T.clean_text(text_col, dictionaries.punctuation, dictionaries.stop_words, dictionaries.slang),
-    )
+    """Adds ``clean``: the cleaned text (null stays null).
+
+    Same chain as ``functions.text.clean_text``, staged in two projections: the
+    punctuation-free text becomes a column of its own, so the tokeniser (which looks at
+    its input several times) reuses it instead of deleting punctuation again.
+    """
+    stripped = corpus.withColumn("_stripped", T.strip_chars(text_col, dictionaries.punctuation))
+    tokens = T.drop_words(T.drop_placeholders(T.tokenize("_stripped")), dictionaries.stop_words)
+    tokens = T.expand_slang(tokens, dictionaries.slang)
+    return stripped.withColumn("clean", T.squeeze_spaces(T.join_tokens(tokens))).drop("_stripped")
 
 
 def clean_corpus(corpus: DataFrame, dictionaries: TextDictionaries) -> DataFrame:

@@ -232,3 +232,14 @@ LEXICON_GAPS = _MSG_LEX + """
 SELECT feeling, word, count FROM freq
 WHERE count >= 20 AND NOT contains(word, '#') AND word NOT IN (SELECT lemma FROM counts)
 """
+
+NEST_RESOURCES = _FULL + """
+SELECT feeling AS FEELING, lemma AS LEMMA, percentage AS PERCENTAGE,
+       list_sort(list({'LEXICAL_RESOURCE': lexical_resource, 'count': value})) AS lexicalRes
+FROM lexicon GROUP BY feeling, lemma, percentage
+"""
+
+NEST_LEMMAS = f"""
+SELECT FEELING, list_sort(list({{'LEMMA': LEMMA, 'PERCENTAGE': PERCENTAGE, 'lexicalRes': lexicalRes}})) AS lemmas
+FROM ({NEST_RESOURCES}) GROUP BY FEELING
+"""
