@@ -60,4 +60,7 @@ def clean_words(corpus: DataFrame, dictionaries: TextDictionaries, keep: tuple[s
 
 def word_rows(corpus: DataFrame, dictionaries: TextDictionaries, keep: tuple[str, ...] = ("msg_id", "feeling")) -> DataFrame:
     """One row per cleaned word occurrence: (*keep, word)."""
-    return clean_words(corpus, dictionaries, keep).select(*keep, F.explode("words").alias("word"))
+    # explode_outer: a plain explode makes the optimizer add a non-empty-array filter
+    # below the projections, which would run the whole cleaning chain twice per row.
+    rows = clean_words(corpus, dictionaries, keep).select(*keep, F.explode_outer("words").alias("word"))
+    return rows.where(F.col("word").isNotNull())

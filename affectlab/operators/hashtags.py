@@ -16,13 +16,19 @@ from affectlab.sources.dictionaries import TextDictionaries
 
 
 def extract_hashtags(corpus: DataFrame, dictionaries: TextDictionaries, keep: tuple[str, ...] = ()) -> DataFrame:
-    """(msg_id, feeling, *keep, position, hashtag): one row per hashtag token of the cleaned text."""
+    """(msg_id, feeling, *keep, position, hashtag): one row per hashtag token of the cleaned text.
+
+    Hashtag tokens are picked out of the token array (with their positions) before the
+    explode, so only hashtags become rows.
+    """
     cleaned = with_clean(corpus, dictionaries)
     cols = ["msg_id", "feeling", *keep]
-    tags = cleaned.select(*cols, F.posexplode(tokenize("clean")).alias("position", "hashtag"))
-    return tags.where(F.col("hashtag").contains("#")).select(
-        *cols, F.col("position").cast("int").alias("position"), "hashtag"
-    )
+    indexed = F.transform(tokenize("clean"), lambda tok, i: F.struct(i.alias("position"), tok.alias("hashtag")))
+    tags = F.filter(indexed, lambda x: x["hashtag"].contains("#"))
+    # explode_outer keeps the optimizer from re-running the cleaning in a pushed-down
+    # non-empty-array filter; messages without hashtags give one null row, dropped here.
+    exploded = cleaned.select(*cols, F.explode_outer(tags).alias("t")).where(F.col("t").isNotNull())
+    return exploded.select(*cols, F.col("t.position").cast("int").alias("position"), F.col("t.hashtag").alias("hashtag"))
 
 
 def count_hashtags(hashtags: DataFrame, by: tuple[str, ...] = ("feeling",)) -> DataFrame:

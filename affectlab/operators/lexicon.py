@@ -29,9 +29,9 @@ def lexicon_tokens(scanned: DataFrame) -> DataFrame:
         "feeling",
         "file_name",
         "line_no",
-        F.posexplode(tokenize("line")).alias("position", "lemma"),
+        F.posexplode_outer(tokenize("line")).alias("position", "lemma"),
         resource_name("file_name").alias("lexical_resource"),
-    ).select(
+    ).where(F.col("position").isNotNull()).select(
         "feeling",
         "file_name",
         "line_no",

@@ -41,8 +41,8 @@ def emoji_dictionary(emoji_list_lines: DataFrame) -> DataFrame:
     )
     items = latest.select(
         "category",
-        F.posexplode(F.regexp_extract_all("line", F.lit(_ITEM), 1)).alias("position", "hex"),
-    )
+        F.posexplode_outer(F.regexp_extract_all("line", F.lit(_ITEM), 1)).alias("position", "hex"),
+    ).where(F.col("position").isNotNull())
     return items.select(
         "category",
         F.col("position").cast("int").alias("position"),
