@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from affectlab.functions.text import tokenize
 from affectlab.operators.cleaning import with_clean
+from affectlab.runtime import materialize
 from affectlab.sources.dictionaries import TextDictionaries
 
 
@@ -73,7 +74,8 @@ def hashtag_pairs(hashtags: DataFrame, by: tuple[str, ...] = ("feeling",), min_m
     message (a join on ``msg_id`` of its distinct hashtags). Pair counts are partial
     aggregates.
     """
-    per_msg = hashtags.select("msg_id", *by, "hashtag").distinct()
+    # read by two branches below: computed once
+    per_msg = materialize(hashtags.select("msg_id", *by, "hashtag").distinct())
     frequent = (
         per_msg.groupBy(*by, "hashtag").agg(F.count("*").alias("_n")).where(F.col("_n") >= min_messages)
     )

@@ -8,6 +8,8 @@ from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from affectlab.runtime import materialize
+
 
 def train_and_label(
     train: DataFrame, test: DataFrame, num_features: int = 1 << 18, smoothing: float = 1.0
@@ -40,6 +42,8 @@ def infer_word_emotions(word_rows: DataFrame, lemmas: DataFrame) -> DataFrame:
     computed once and joined to the words, so no word pairs are formed.
     """
     listed = lemmas.select(F.col("lemma").alias("word"), F.col("feeling").alias("lexicon_feeling")).distinct()
+    # read by two branches below: computed once
+    word_rows = materialize(word_rows.select("msg_id", "word"))
     per_msg = (
         word_rows.join(listed, "word")
         .groupBy("msg_id", "lexicon_feeling")

@@ -113,3 +113,13 @@ def collect_bounded(df, what: str, bound: int = MAX_COLLECT_ROWS):
     if len(rows) > bound:
         raise ValueError(f"{what} has more than {bound} rows; too large to embed in expressions")
     return rows
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage (reliable checkpoint in the shared folder).
+
+    Used for an intermediate table that several branches of a job read, so that the
+    expensive work above it runs once and a lost executor does not recompute it.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
