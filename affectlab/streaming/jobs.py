@@ -59,6 +59,9 @@ CORPUS_SCHEMA = T.StructType(
 LATE_AFTER = "24 hours"
 LATE_AFTER_SECONDS = 24 * 3600
 
+HOUR_MICROS = 3_600_000_000
+QUARTER_HOUR_MICROS = 900_000_000
+
 
 def read_message_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(MESSAGE_LINES_SCHEMA)
@@ -267,12 +270,15 @@ def _stage_first_deliveries(spark: SparkSession, source: str, work: str, max_fil
     run_first_deliveries(spark, source, work, outputs, "first_deliveries", max_files)
 
 
-def _window_cutoff(emitted: DataFrame, step: str) -> object:
-    """Start of the first window the stream has not emitted yet (None: nothing emitted)."""
-    row = emitted.agg(F.max("window_start").alias("m")).collect()[0]
+def _window_cutoff(emitted: DataFrame, step_micros: int):
+    """Start of the first window the stream has not emitted yet (None: nothing emitted).
+
+    Computed on epoch microseconds, so the session time zone plays no part.
+    """
+    row = emitted.agg(F.max(F.unix_micros("window_start")).alias("m")).collect()[0]
     if row["m"] is None:
         return None
-    return emitted.sparkSession.sql(f"SELECT timestamp'{row['m'].isoformat()}' + INTERVAL {step} AS c").collect()[0]["c"]
+    return F.timestamp_micros(F.lit(int(row["m"]) + step_micros))
 
 
 def _open_windows(corpus: DataFrame, cutoff, compute: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -284,10 +290,10 @@ def _open_windows(corpus: DataFrame, cutoff, compute: Callable[[DataFrame], Data
     """
     rows = on_time(corpus)
     if cutoff is not None:
-        rows = rows.where(F.col("posted_at") >= F.lit(cutoff))
+        rows = rows.where(F.col("posted_at") >= cutoff)
     out = compute(rows)
     if cutoff is not None:
-        out = out.where(F.col("window_start") >= F.lit(cutoff))
+        out = out.where(F.col("window_start") >= cutoff)
     return out
 
 
@@ -297,7 +303,7 @@ def _windowed(
     work: str,
     name: str,
     compute: Callable[[DataFrame], DataFrame],
-    step: str,
+    step_micros: int,
     max_files: int | None,
     rank: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
@@ -325,7 +331,7 @@ def _windowed(
         def finish(rows: DataFrame) -> DataFrame:
             return rank(compute(rows))
 
-    rest = _open_windows(read_corpus(spark, work), _window_cutoff(emitted, step), finish)
+    rest = _open_windows(read_corpus(spark, work), _window_cutoff(emitted, step_micros), finish)
     return emitted.unionByName(rest)
 
 
@@ -338,7 +344,7 @@ def hourly_hashtags(first: DataFrame, dicts: TextDictionaries) -> DataFrame:
 def run_hourly_hashtags(spark: SparkSession, source: str, work: str, dicts: TextDictionaries, max_files: int | None = 1) -> DataFrame:
     """Hashtag counts per feeling in hourly posting-time windows; late messages go to
     ``<work>/late``."""
-    return _windowed(spark, source, work, "hourly_hashtags", lambda d: hourly_hashtags(d, dicts), "1 hour", max_files)
+    return _windowed(spark, source, work, "hourly_hashtags", lambda d: hourly_hashtags(d, dicts), HOUR_MICROS, max_files)
 
 
 def sliding_volume(first: DataFrame) -> DataFrame:
@@ -348,7 +354,7 @@ def sliding_volume(first: DataFrame) -> DataFrame:
 
 def run_sliding_volume(spark: SparkSession, source: str, work: str, max_files: int | None = 1) -> DataFrame:
     """Messages per feeling in one-hour windows sliding every 15 minutes (posting time)."""
-    return _windowed(spark, source, work, "sliding_volume", sliding_volume, "15 minutes", max_files)
+    return _windowed(spark, source, work, "sliding_volume", sliding_volume, QUARTER_HOUR_MICROS, max_files)
 
 
 def hourly_hashtag_totals(first: DataFrame, dicts: TextDictionaries) -> DataFrame:
@@ -376,7 +382,7 @@ def run_trending_hashtags(
         work,
         "trending",
         lambda d: hourly_hashtag_totals(d, dicts),
-        "1 hour",
+        HOUR_MICROS,
         max_files,
         rank=lambda counts: top_per_window(counts, k),
     )
