@@ -243,3 +243,14 @@ NEST_LEMMAS = f"""
 SELECT FEELING, list_sort(list({{'LEMMA': LEMMA, 'PERCENTAGE': PERCENTAGE, 'lexicalRes': lexicalRes}})) AS lemmas
 FROM ({NEST_RESOURCES}) GROUP BY FEELING
 """
+
+MESSAGE_AFFECT_TREND = _MSG_SCORE.replace(
+    "SELECT c.msg_id, c.feeling, c.text, c.posted_at,", "SELECT c.msg_id, c.feeling, c.text, c.posted_at,"
+) + """
+, ws AS (SELECT lexical_resource, lemma AS word, avg(score) AS word_score FROM scores GROUP BY ALL),
+dated AS (SELECT w.msg_id, w.feeling, c.posted_at, w.word FROM word_rows w JOIN cleaned c USING (msg_id)
+          WHERE c.posted_at IS NOT NULL)
+SELECT CAST(date_trunc('day', timezone('UTC', d.posted_at)) AS DATE) AS day, d.feeling, s.lexical_resource,
+       count(DISTINCT d.msg_id)::BIGINT AS messages, count(*)::BIGINT AS matched, avg(s.word_score) AS mean_score
+FROM dated d JOIN ws s ON d.word = s.word GROUP BY ALL
+"""

@@ -6,7 +6,7 @@ is the input of every message statistic.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from affectlab.functions import text as T
@@ -222,3 +222,30 @@ def dictionary_checks(spark: SparkSession, root: str) -> DataFrame:
     from affectlab.operators.quality import dictionary_checks as checks
 
     return checks(_tables(spark, root).text_dictionaries())
+
+
+def week_start(day) -> F.Column:
+    """The Monday on or before a date."""
+    return F.date_sub(day, F.pmod(F.dayofweek(day) + F.lit(5), F.lit(7)))
+
+
+def hashtag_weekly_share(spark: SparkSession, root: str) -> DataFrame:
+    """How each hashtag's uses split across emotions, week by week (UTC weeks from Monday).
+
+    One row per (week, hashtag, feeling) with the count, the hashtag's total that week and
+    the share; a hashtag whose shares move between weeks is changing emotion.
+    """
+    t = _tables(spark, root)
+    corpus = _corpus(t).where(F.col("posted_at").isNotNull())
+    tags = hashtags.extract_hashtags(corpus, _dicts(t), keep=("posted_at",))
+    weekly = tags.withColumn("week", week_start(utc_day("posted_at")))
+    counts = hashtags.count_hashtags(weekly, by=("week", "feeling"))
+    total = F.sum("count").over(Window.partitionBy("week", "hashtag"))
+    return counts.select(
+        "week",
+        "hashtag",
+        "feeling",
+        "count",
+        total.cast("bigint").alias("week_total"),
+        (F.col("count") / total).alias("share"),
+    )

@@ -267,3 +267,13 @@ FROM per_line GROUP BY path
 LENGTH_FOR_QUANTILES = _with(CORPUS_CTE, DICT_CTE, CLEAN_CTE, WORDS_CTE) + """
 SELECT c.feeling, len(w.words)::BIGINT AS n FROM cleaned c JOIN wl w USING (msg_id) WHERE c.text IS NOT NULL
 """
+
+HASHTAG_WEEKLY_SHARE = _with(CORPUS_CTE, DICT_CTE, CLEAN_CTE, TAGS_CTE) + f"""
+, c AS (
+  SELECT CAST(date_trunc('week', {_DAY}) AS DATE) AS week, hashtag, feeling, count(*)::BIGINT AS count
+  FROM tags WHERE posted_at IS NOT NULL GROUP BY ALL
+)
+SELECT week, hashtag, feeling, count, (sum(count) OVER (PARTITION BY week, hashtag))::BIGINT AS week_total,
+       count / sum(count) OVER (PARTITION BY week, hashtag) AS share
+FROM c
+"""
