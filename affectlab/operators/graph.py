@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from affectlab.runtime import collect_bounded, ensure_checkpoint_dir
+from affectlab.runtime import collect_bounded, ensure_checkpoint_dir, materialize
 
 
 def _canonical(edges: DataFrame) -> DataFrame:
@@ -80,40 +80,64 @@ def propagate_scores(
     holding v, (sum of values in m) - value(v); the weight total equals the sum of
     (|m| - 1). Both are per-message aggregates, so word pairs are never formed.
 
+    The score resources are a short list (checked), so each round carries one column per
+    resource rather than one row per (word, resource): every incidence row is joined
+    and summed once per round, in generated code.
+
     Returns (lexical_resource, word, score) for every unseeded word with at least one
     neighbour, after ``rounds`` rounds.
     """
     ensure_checkpoint_dir(spark)
-    inc = incidence.select("msg_id", "word").distinct().checkpoint()
-    sizes = inc.groupBy("msg_id").agg(F.count("*").alias("size"))
+    inc = incidence.select("msg_id", "word").distinct()
+    # two copies of the incidence table, laid out for the two joins of every round
+    by_word = materialize(inc.repartition("word"))
+    by_msg = materialize(inc.repartition("msg_id"))
+    resources = sorted(
+        r[0] for r in collect_bounded(seeds.select("lexical_resource").distinct(), "score resources")
+    )
+    cols = [f"v{i}" for i in range(len(resources))]
+    seeded = seeds.groupBy("word").agg(
+        *[
+            F.max(F.when(F.col("lexical_resource") == F.lit(r), F.col("seed").cast("double"))).alias(f"seed{i}")
+            for i, r in enumerate(resources)
+        ]
+    )
+    sizes = by_msg.groupBy("msg_id").agg(F.count("*").alias("size"))
     degree = (
-        inc.join(sizes, "msg_id")
+        by_msg.join(sizes, "msg_id")
         .groupBy("word")
         .agg((F.sum("size") - F.count("*")).alias("weight"), F.count("*").alias("n_msgs"))
         .where(F.col("weight") > 0)
-        .checkpoint()
     )
-    seeds = seeds.select("lexical_resource", "word", F.col("seed").cast("double").alias("seed"))
-    state = seeds.select("lexical_resource", "word", F.col("seed").alias("s")).checkpoint()
+    # every word with a neighbour, its weight total and its seeds (null where unseeded)
+    nodes = materialize(degree.join(seeded, "word", "left"))
+    state = materialize(seeded.select("word", *[F.col(f"seed{i}").alias(c) for i, c in enumerate(cols)]))
     for _ in range(rounds):
-        per_msg = inc.join(state, "word").groupBy("msg_id", "lexical_resource").agg(F.sum("s").alias("msum"))
-        reach = inc.join(per_msg, "msg_id").groupBy("lexical_resource", "word").agg(F.sum("msum").alias("total"))
-        unseeded = reach.join(seeds.select("lexical_resource", "word"), ["lexical_resource", "word"], "left_anti")
-        updated = (
-            unseeded.join(degree, "word")
-            .join(state, ["lexical_resource", "word"], "left")
-            .select(
-                "lexical_resource",
+        per_msg = by_word.join(state, "word").groupBy("msg_id").agg(*[F.sum(c).alias(c) for c in cols])
+        reach = by_msg.join(per_msg, "msg_id").groupBy("word").agg(*[F.sum(c).alias(f"t{c}") for c in cols])
+        previous = state.select("word", *[F.col(c).alias(f"p{c}") for c in cols])
+        joined = nodes.join(reach, "word", "left").join(previous, "word", "left")
+        state = materialize(
+            joined.select(
                 "word",
-                ((F.col("total") - F.col("n_msgs") * F.coalesce("s", F.lit(0.0))) / F.col("weight")).alias("s"),
+                *[
+                    F.coalesce(
+                        F.col(f"seed{i}"),
+                        (F.coalesce(f"t{c}", F.lit(0.0)) - F.col("n_msgs") * F.coalesce(f"p{c}", F.lit(0.0)))
+                        / F.col("weight"),
+                    ).alias(c)
+                    for i, c in enumerate(cols)
+                ],
             )
         )
-        state = seeds.select("lexical_resource", "word", F.col("seed").alias("s")).unionByName(updated).checkpoint()
-    resources = [r[0] for r in collect_bounded(seeds.select("lexical_resource").distinct(), "score resources")]
-    grid = degree.select(
-        "word", F.explode(F.array(*[F.lit(r) for r in sorted(resources)]).cast("array<string>")).alias("lexical_resource")
-    )
-    unseeded_nodes = grid.join(seeds.select("lexical_resource", "word"), ["lexical_resource", "word"], "left_anti")
-    return unseeded_nodes.join(state, ["lexical_resource", "word"], "left").select(
-        "lexical_resource", "word", F.coalesce("s", F.lit(0.0)).alias("score")
-    )
+    final = nodes.join(state, "word")
+    per_resource = [
+        final.where(F.col(f"seed{i}").isNull()).select(
+            F.lit(r).alias("lexical_resource"), "word", F.coalesce(F.col(f"v{i}"), F.lit(0.0)).alias("score")
+        )
+        for i, r in enumerate(resources)
+    ]
+    out = per_resource[0]
+    for part in per_resource[1:]:
+        out = out.unionByName(part)
+    return out
