@@ -1,0 +1,100 @@
+"""Dictionary lookups by join, for dictionaries too large to embed in expressions.
+
+Tokens become rows (message key, position, token) and meet the dictionary tables in
+equi-joins, which adaptive execution broadcasts when the dictionary turns out small and
+shuffles otherwise. Results are regrouped per message by position.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from affectlab.functions import text as T
+from affectlab.sources.dictionaries import SYMBOL_COLUMNS, SymbolLists, TextDictionaries
+
+
+def _token_rows(df: DataFrame, tokens) -> DataFrame:
+    rows = df.select("msg_id", F.posexplode_outer(tokens).alias("pos", "tok"))
+    return rows.where(F.col("pos").isNotNull())
+
+
+def clean_by_join(corpus: DataFrame, dictionaries: TextDictionaries, text_col: str = "text") -> DataFrame:
+    """``corpus`` with ``clean`` added, using joins for stop words and slang.
+
+    Same chain and order as the embedded version: punctuation, split, placeholders,
+    stop words (anti-join), slang (left join, one pass), rejoin, trim and squeeze.
+    ``corpus`` must have one row per ``msg_id``.
+    """
+    table = dictionaries.table
+    base = corpus.withColumn("_stripped", T.strip_chars(text_col, dictionaries.punctuation))
+    rows = _token_rows(base, T.drop_placeholders(T.tokenize("_stripped")))
+    stops = table.where(F.col("kind") == "stop_word").select(F.col("entry").alias("tok")).distinct()
+    slang = table.where((F.col("kind") == "slang") & F.col("replacement").isNotNull()).select(
+        F.col("entry").alias("tok"), "replacement"
+    )
+    kept = rows.join(stops, "tok", "left_anti")
+    mapped = kept.join(slang, "tok", "left").select("msg_id", "pos", F.coalesce("replacement", "tok").alias("tok"))
+    grouped = mapped.groupBy("msg_id").agg(F.array_sort(F.collect_list(F.struct("pos", "tok"))).alias("_items"))
+    joined = grouped.select(
+        "msg_id", T.squeeze_spaces(T.join_tokens(F.transform("_items", lambda x: x["tok"]))).alias("_clean")
+    )
+    out = base.drop("_stripped").join(joined, "msg_id", "left")
+    clean = F.when(F.col(text_col).isNull(), F.lit(None).cast("string")).otherwise(F.coalesce("_clean", F.lit("")))
+    return out.withColumn("clean", clean).drop("_clean")
+
+
+def match_table(symbols: SymbolLists, match: str) -> DataFrame:
+    """(column, tok): the tokens that count for each list under ``match``, built in Spark."""
+    table = symbols.table
+    if match == "exact":
+        return table.where(F.col("symbol") != "").select("column", F.col("symbol").alias("tok")).distinct()
+    entries = table.select("column", "symbol", F.length("symbol").alias("n")).where(F.col("n") > 0)
+    starts = entries.select("column", "symbol", "n", F.explode(F.sequence(F.lit(1), F.col("n"))).alias("i"))
+    subs = starts.select(
+        "column", "symbol", "i", F.explode(F.sequence(F.lit(1), F.col("n") - F.col("i") + 1)).alias("l")
+    ).select("column", F.expr("substring(symbol, i, l)").alias("tok"))
+    empties = table.select("column").distinct().withColumn("tok", F.lit(""))
+    return subs.unionByName(empties).distinct()
+
+
+def symbol_counts_by_join(
+    corpus: DataFrame, symbols: SymbolLists, match: str, columns: tuple[str, ...], keep: tuple[str, ...]
+) -> DataFrame:
+    """Symbol counts through a join of raw tokens with the match table."""
+    tokens = corpus.select("msg_id", F.explode_outer(T.tokenize("text")).alias("tok")).where(F.col("tok").isNotNull())
+    hits = tokens.join(match_table(symbols, match), "tok").groupBy("msg_id", "column").agg(F.count("*").alias("n"))
+    wide = hits.groupBy("msg_id").pivot("column", list(SYMBOL_COLUMNS)).agg(F.first("n"))
+    base = corpus.select(*dict.fromkeys(("msg_id", *keep)), F.col("text").isNull().alias("_null"))
+    out = base.join(wide, "msg_id", "left")
+    counts = [
+        F.when(F.col("_null"), F.lit(None).cast("bigint")).otherwise(F.coalesce(F.col(c), F.lit(0)).cast("bigint")).alias(c)
+        for c in columns
+    ]
+    return out.select(*keep, *counts)
+
+
+def _regroup(rows: DataFrame, corpus: DataFrame, text_col: str = "text") -> DataFrame:
+    """(msg_id, tokens) from token rows; null text stays null, no tokens gives []."""
+    grouped = rows.groupBy("msg_id").agg(F.array_sort(F.collect_list(F.struct("pos", "tok"))).alias("_items"))
+    arrays = grouped.select("msg_id", F.transform("_items", lambda x: x["tok"]).alias("_tokens"))
+    out = corpus.select("msg_id", text_col).join(arrays, "msg_id", "left")
+    empty = F.array().cast("array<string>")
+    tokens = F.when(F.col(text_col).isNull(), F.lit(None).cast("array<string>")).otherwise(F.coalesce("_tokens", empty))
+    return out.select("msg_id", tokens.alias("tokens"))
+
+
+def drop_stop_words_by_join(corpus: DataFrame, dictionaries: TextDictionaries) -> DataFrame:
+    """(msg_id, tokens): raw tokens minus stop words, looked up with an anti-join."""
+    stops = dictionaries.table.where(F.col("kind") == "stop_word").select(F.col("entry").alias("tok")).distinct()
+    rows = _token_rows(corpus, T.tokenize("text")).join(stops, "tok", "left_anti")
+    return _regroup(rows, corpus)
+
+
+def expand_slang_by_join(corpus: DataFrame, dictionaries: TextDictionaries) -> DataFrame:
+    """(msg_id, tokens): raw tokens with slang replaced, looked up with a left join."""
+    slang = dictionaries.table.where((F.col("kind") == "slang") & F.col("replacement").isNotNull()).select(
+        F.col("entry").alias("tok"), "replacement"
+    )
+    rows = _token_rows(corpus, T.tokenize("text")).join(slang, "tok", "left")
+    return _regroup(rows.select("msg_id", "pos", F.coalesce("replacement", "tok").alias("tok")), corpus)

@@ -1,0 +1,46 @@
+"""Dictionaries over the embedding bound are looked up with joins; results are the same."""
+
+import pytest
+
+from affectlab.operators import cleaning, hashtags, symbols
+from affectlab.sources.dictionaries import load_symbol_lists, load_text_dictionaries
+from affectlab.sources.messages import corpus_lines
+from affectlab.sources.tables import Tables
+from tests.support import bag
+
+
+@pytest.fixture(scope="module")
+def both(spark, odd):
+    t = Tables(spark, odd)
+    small = load_text_dictionaries(t.text_dictionaries())
+    large = load_text_dictionaries(t.text_dictionaries(), bound=40)
+    assert small.embedded and not large.embedded
+    return t, small, large
+
+
+def test_cleaning_by_join_matches_embedded(spark, both):
+    t, small, large = both
+    corpus = corpus_lines(t.message_lines())
+    assert bag(cleaning.clean_corpus(corpus, large).collect()) == bag(cleaning.clean_corpus(corpus, small).collect())
+    a = hashtags.count_hashtags(hashtags.extract_hashtags(corpus, large))
+    b = hashtags.count_hashtags(hashtags.extract_hashtags(corpus, small))
+    assert bag(a.collect()) == bag(b.collect())
+
+
+def test_token_steps_by_join_match_embedded(spark, both):
+    t, small, large = both
+    corpus = corpus_lines(t.message_lines())
+    for step in (cleaning.without_stop_words, cleaning.with_slang_expanded):
+        assert bag(step(corpus, large).collect()) == bag(step(corpus, small).collect())
+
+
+@pytest.mark.parametrize("match", ["substring", "exact"])
+def test_symbol_counts_by_join_match_embedded(spark, both, match):
+    t, small, _ = both
+    corpus = corpus_lines(t.message_lines())
+    embedded = load_symbol_lists(t.emoji_list_lines(), small)
+    tight = load_symbol_lists(t.emoji_list_lines(), small, bound=50)
+    assert embedded.embeddable(match) and not tight.embeddable(match)
+    got = symbols.symbol_counts(corpus, tight, match).collect()
+    want = symbols.symbol_counts(corpus, embedded, match).collect()
+    assert bag(got) == bag(want)
