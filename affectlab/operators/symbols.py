@@ -33,8 +33,11 @@ def symbol_counts(
 
 
 def feeling_symbol_totals(profile: DataFrame) -> DataFrame:
-    """Per feeling: number of messages and the sums of the six counts (nulls ignored)."""
+    """Per feeling: number of messages and the sums of the six counts.
+
+    Null counts (messages without text) are ignored, so a feeling whose messages all lack
+    text has null sums."""
     return profile.groupBy("feeling").agg(
         F.count("*").alias("messages"),
-        *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in SYMBOL_COLUMNS],
+        *[F.sum(c).cast("bigint").alias(c) for c in SYMBOL_COLUMNS],
     )

@@ -210,7 +210,7 @@ MESSAGE_WORD_FREQUENCIES = _with(CORPUS_CTE, DICT_CTE, CLEAN_CTE, WORDS_CTE) + (
 
 MESSAGE_LENGTH_STATS = _with(CORPUS_CTE, DICT_CTE, CLEAN_CTE, WORDS_CTE) + """
 SELECT c.feeling, count(*)::BIGINT AS messages,
-       coalesce(sum(length(c.text)), 0)::BIGINT AS raw_chars,
+       sum(length(c.text))::BIGINT AS raw_chars,
        avg(len(w.words)) AS mean_tokens, max(len(w.words))::BIGINT AS max_tokens
 FROM cleaned c JOIN wl w USING (msg_id) GROUP BY c.feeling
 """
@@ -238,9 +238,9 @@ EMOTICON_COUNTS = f"SELECT msg_id, emoticon_pos, emoticon_neg FROM ({SYMBOL_PROF
 
 FEELING_SYMBOL_TOTALS = f"""
 SELECT feeling, count(*)::BIGINT AS messages,
-  coalesce(sum(pos), 0)::BIGINT AS pos, coalesce(sum(neg), 0)::BIGINT AS neg,
-  coalesce(sum(others), 0)::BIGINT AS others, coalesce(sum(additional), 0)::BIGINT AS additional,
-  coalesce(sum(emoticon_pos), 0)::BIGINT AS emoticon_pos, coalesce(sum(emoticon_neg), 0)::BIGINT AS emoticon_neg
+  sum(pos)::BIGINT AS pos, sum(neg)::BIGINT AS neg,
+  sum(others)::BIGINT AS others, sum(additional)::BIGINT AS additional,
+  sum(emoticon_pos)::BIGINT AS emoticon_pos, sum(emoticon_neg)::BIGINT AS emoticon_neg
 FROM ({SYMBOL_PROFILE_EXACT}) GROUP BY feeling
 """
 
