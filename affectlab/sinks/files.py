@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from affectlab.runtime import list_files
-
 # How a null value is spelled in CSV output, so that it differs from an empty string.
 NULL_MARK = "\\N"
 
@@ -42,10 +40,6 @@ def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     )
 
 
-def csv_part_files(spark: SparkSession, folder: str) -> list[str]:
-    return [f for f in list_files(spark, folder, ".csv")]
-
-
 def write_documents(df: DataFrame, folder: str) -> None:
     """One JSON document per row (JSON Lines), written by the executors."""
     df.write.mode("errorifexists").json(folder)

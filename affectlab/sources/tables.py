@@ -45,3 +45,17 @@ class Tables:
 
     def text_dictionaries(self) -> DataFrame:
         return self.read(TEXT_DICTIONARIES)
+
+
+def union_sources(*tables: DataFrame) -> DataFrame:
+    """One line table from several separately supplied ones (matched by column name).
+
+    Line tables carry the path of every line, so labels survive the union; a single
+    multi-file table needs no union at all.
+    """
+    if not tables:
+        raise ValueError("no tables to union")
+    out = tables[0]
+    for t in tables[1:]:
+        out = out.unionByName(t)
+    return out

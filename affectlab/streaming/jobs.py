@@ -30,7 +30,7 @@ from affectlab.operators.hashtags import count_hashtags, extract_hashtags
 from affectlab.operators.symbols import symbol_counts
 from affectlab.runtime import list_children, path_exists
 from affectlab.sources.dictionaries import SymbolLists, TextDictionaries
-from affectlab.sources.messages import CORPUS_COLUMNS, first_deliveries, message_rejects, with_label
+from affectlab.sources.messages import CORPUS_COLUMNS, message_rejects, with_label
 
 MESSAGE_LINES_SCHEMA = T.StructType(
     [

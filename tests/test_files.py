@@ -51,3 +51,13 @@ def test_message_files_feed_the_message_jobs(spark):
     assert lines.count() == 4
     counts = {(r["feeling"], r["hashtag"]): r["count"] for r in count_hashtags(extract_hashtags(corpus_lines(lines), TextDictionaries())).collect()}
     assert counts == {("joy", "#a"): 2, ("joy", "#b"): 1, ("sadness", "#a"): 1}
+
+
+def test_union_of_separately_supplied_tables(spark):
+    from affectlab.sources.tables import union_sources
+
+    # made-up word-list lines from two sources
+    a = spark.createDataFrame([("lexicon/Joy/a_x.txt", 0, "glad")], "path string, line_no long, line string")
+    b = spark.createDataFrame([(1, "warm", "lexicon/Joy/b_x.txt")], "line_no long, line string, path string")
+    lex = build_lexicon(lexicon_scan(union_sources(a, b)), score_scan(spark.createDataFrame([], "path string, line_no long, line string")))
+    assert sorted((r.lemma, r.lexical_resource, r.total) for r in lex.collect()) == [("glad", "a", 2), ("warm", "b", 2)]

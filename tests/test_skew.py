@@ -2,7 +2,6 @@
 third of all rows. Results must stay exact; the rows here are made up for the test."""
 
 import datetime as dt
-import os
 import random
 import tempfile
 
