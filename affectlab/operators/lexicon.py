@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from affectlab.functions.names import resource_name
 from affectlab.functions.text import tokenize
+from affectlab.runtime import collect_bounded
 
 LEXICON_COLUMNS = ("feeling", "lemma", "lexical_resource", "kind", "value", "percentage", "total")
 
@@ -186,17 +187,16 @@ def lexicon_overlap(counts: DataFrame) -> DataFrame:
         .groupBy("feeling_a", "feeling_b")
         .agg(F.count("*").alias("shared"))
     )
-    # Emotion pairs (zero overlaps included) from the sorted list of emotions.
-    listed = sizes.agg(F.array_sort(F.collect_list(F.struct("feeling", "size"))).alias("fs"))
+    # Emotion pairs (zero overlaps included): the emotions are a short list (checked),
+    # and each emotion is paired with the literal list of the emotions after it.
+    names = sorted(r[0] for r in collect_bounded(sizes.select("feeling"), "lexicon feelings"))
+    later = F.array(*[F.lit(n) for n in names]).cast("array<string>")
+    a = sizes.select(F.col("feeling").alias("feeling_a"), F.col("size").alias("size_a"))
+    b = sizes.select(F.col("feeling").alias("feeling_b"), F.col("size").alias("size_b"))
     pairs = (
-        listed.select(F.posexplode("fs").alias("i", "a"), "fs")
-        .select("a", F.explode(F.slice("fs", F.col("i") + 2, F.size("fs"))).alias("b"))
-        .select(
-            F.col("a.feeling").alias("feeling_a"),
-            F.col("a.size").alias("size_a"),
-            F.col("b.feeling").alias("feeling_b"),
-            F.col("b.size").alias("size_b"),
-        )
+        a.select("feeling_a", "size_a", F.explode(F.filter(later, lambda x: x > F.col("feeling_a"))).alias("feeling_b"))
+        .join(b, "feeling_b")
+        .select("feeling_a", "size_a", "feeling_b", "size_b")
     )
     out = pairs.join(shared_pairs, ["feeling_a", "feeling_b"], "left").select(
         "feeling_a",

@@ -20,13 +20,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from affectlab.functions.names import file_name_of, has_label
-from affectlab.operators.hashtags import count_hashtags, extract_hashtags
+from affectlab.operators.hashtags import count_hashtags, extract_hashtags, top_k
 from affectlab.operators.symbols import symbol_counts
 from affectlab.runtime import list_children, path_exists
 from affectlab.sources.dictionaries import SymbolLists, TextDictionaries
@@ -364,9 +364,8 @@ def hourly_hashtag_totals(first: DataFrame, dicts: TextDictionaries) -> DataFram
 
 
 def top_per_window(counts: DataFrame, k: int) -> DataFrame:
-    w = Window.partitionBy("window_start").orderBy(F.col("count").desc(), F.col("hashtag").asc())
-    ranked = counts.withColumn("rank", F.row_number().over(w).cast("int"))
-    return ranked.where(F.col("rank") <= k).select("window_start", "rank", "hashtag", "count")
+    """Ranks 1..k of each window (count descending, hashtag ascending), in two stages."""
+    return top_k(counts, k, by="window_start", item="hashtag")
 
 
 def run_trending_hashtags(
