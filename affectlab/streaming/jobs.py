@@ -118,7 +118,12 @@ def labelled_stream(lines: DataFrame) -> DataFrame:
 # ------------------------------------------------------------- first deliveries
 
 
-def first_arrivals(lines: DataFrame) -> DataFrame:
+CORPUS_PAYLOAD = tuple(c for c in CORPUS_COLUMNS if c not in ("msg_id", "ingested_at"))
+# What the counting outputs need from a message; the state keeps no more than that.
+TEXT_PAYLOAD = ("feeling", "text")
+
+
+def first_arrivals(lines: DataFrame, payload: tuple[str, ...] = CORPUS_PAYLOAD) -> DataFrame:
     """Streaming aggregate: per labelled msg_id, its earliest delivery so far.
 
     ``current_timestamp()`` is the micro-batch time, so ``_first_seen`` is the time of
@@ -129,7 +134,6 @@ def first_arrivals(lines: DataFrame) -> DataFrame:
     copies reach the operator inside a batch.
     """
     labelled = labelled_stream(lines).withColumn("_seen", F.current_timestamp())
-    payload = [c for c in CORPUS_COLUMNS if c not in ("msg_id", "ingested_at")]
     return labelled.groupBy("msg_id").agg(
         F.min_by(F.struct(*payload), "ingested_at").alias("_first"),
         F.min("ingested_at").alias("ingested_at"),
@@ -138,9 +142,8 @@ def first_arrivals(lines: DataFrame) -> DataFrame:
     )
 
 
-def new_first_deliveries(batch: DataFrame) -> DataFrame:
+def new_first_deliveries(batch: DataFrame, payload: tuple[str, ...] = CORPUS_PAYLOAD) -> DataFrame:
     """Rows of an update batch of ``first_arrivals`` for messages seen for the first time."""
-    payload = [c for c in CORPUS_COLUMNS if c not in ("msg_id", "ingested_at")]
     fresh = batch.where(F.col("_first_seen") == F.col("_last_seen"))
     return fresh.select("msg_id", *[F.col(f"_first.{c}").alias(c) for c in payload], "ingested_at")
 
@@ -152,17 +155,19 @@ def run_first_deliveries(
     outputs: dict[str, Callable[[DataFrame], DataFrame]],
     name: str,
     max_files: int | None = 1,
+    payload: tuple[str, ...] = CORPUS_PAYLOAD,
 ) -> None:
     """Derive tables from the messages first seen in each micro-batch.
 
     ``outputs`` maps a table name to a function of the batch's new messages; each
-    result goes to ``<work>/<table>/batch=<id>`` exactly once.
+    result goes to ``<work>/<table>/batch=<id>`` exactly once. ``payload`` lists the
+    columns of the earliest delivery the outputs need (the state keeps them per message).
     """
-    arrivals = first_arrivals(read_message_stream(spark, source, max_files))
+    arrivals = first_arrivals(read_message_stream(spark, source, max_files), payload)
     writers = {table: batch_folder_writer(f"{work}/{table}") for table in outputs}
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        fresh = new_first_deliveries(batch).persist()
+        fresh = new_first_deliveries(batch, payload).persist()
         try:
             for table, derive in outputs.items():
                 writers[table](derive(fresh), batch_id)
@@ -193,7 +198,9 @@ def summed_counts(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def run_hashtag_counts(spark: SparkSession, source: str, work: str, dicts: TextDictionaries, max_files: int | None = 1) -> DataFrame:
     """Running hashtag counts per feeling, each message counted once; returns the counts."""
-    run_first_deliveries(spark, source, work, {"hashtag_counts": hashtag_deltas(dicts)}, "hashtag_counts", max_files)
+    run_first_deliveries(
+        spark, source, work, {"hashtag_counts": hashtag_deltas(dicts)}, "hashtag_counts", max_files, TEXT_PAYLOAD
+    )
     return summed_counts(spark, f"{work}/hashtag_counts")
 
 
@@ -213,7 +220,9 @@ def run_symbol_profile(
     spark: SparkSession, source: str, work: str, dicts: TextDictionaries, symbols: SymbolLists, max_files: int | None = 1
 ) -> DataFrame:
     """Append one symbol-profile row per accepted message at its first arrival."""
-    run_first_deliveries(spark, source, work, {"symbol_profile": profile_rows(symbols)}, "symbol_profile", max_files)
+    run_first_deliveries(
+        spark, source, work, {"symbol_profile": profile_rows(symbols)}, "symbol_profile", max_files, TEXT_PAYLOAD
+    )
     return read_batch_folders(spark, f"{work}/symbol_profile", PROFILE_SCHEMA).drop("batch")
 
 
@@ -223,7 +232,7 @@ def run_message_analysis(
     """Incremental message analysis: one pass updates the hashtag counts and appends
     the symbol profile of every new message; returns the current hashtag counts."""
     outputs = {"hashtag_counts": hashtag_deltas(dicts), "symbol_profile": profile_rows(symbols)}
-    run_first_deliveries(spark, source, work, outputs, "message_analysis", max_files)
+    run_first_deliveries(spark, source, work, outputs, "message_analysis", max_files, TEXT_PAYLOAD)
     return summed_counts(spark, f"{work}/hashtag_counts")
 
 
