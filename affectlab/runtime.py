@@ -123,3 +123,23 @@ def materialize(df):
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+# Folders this process created through ``claim_new_folder``; only these may be replaced.
+_CREATED_HERE: set[str] = set()
+
+
+def claim_new_folder(spark: SparkSession, path: str) -> bool:
+    """Record ``path`` as made by this run if it does not exist yet.
+
+    Returns True when the folder may be (re)written with replacement: it is new, or this
+    process created it earlier in the same run. A folder that already existed and was
+    not created here is never replaced.
+    """
+    key = path.rstrip("/")
+    if key in _CREATED_HERE:
+        return True
+    if path_exists(spark, key):
+        return False
+    _CREATED_HERE.add(key)
+    return True

@@ -4,6 +4,7 @@ import os
 import tempfile
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from affectlab.operators import shapes
@@ -54,6 +55,12 @@ def test_csv_overwrite_and_awkward_text(spark):
     assert bag(back) == bag(tricky)
 
 
+def test_csv_refuses_to_replace_a_folder_it_did_not_create(spark):
+    folder = _fresh()
+    with pytest.raises(FileExistsError):
+        files.write_csv(spark.createDataFrame([("Old", "x", "r", "count", 1.0, 1.0, 1)], exports.LEXICON_SCHEMA), folder)
+
+
 def test_document_export_flattens_back_to_lexicon(spark, sf001):
     docs = exports.lexicon_document_export(spark, sf001)
     assert bag(docs.collect()) == bag(lexicon.nest_lemmas(spark, sf001).collect())
