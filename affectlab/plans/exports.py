@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from affectlab.operators import hashtags, shapes, symbols
 from affectlab.operators.lexicon import build_lexicon, lexicon_tokens, single_words
-from affectlab.runtime import new_run_dir, path_exists
+from affectlab.runtime import materialize, new_run_dir, path_exists
 from affectlab.sinks import files, jdbc
 from affectlab.sinks.tables import read_current, write_version
 from affectlab.sources import lexicon as lex_sources
@@ -276,16 +276,57 @@ def message_analysis(spark: SparkSession, root: str, out_dir: str | None = None)
 
 
 # ------------------------------------------------------- incremental lexicon refresh
+#
+# Layout of a refreshable store (nothing is ever rewritten or deleted):
+#   word_deliveries/d=<seq>/    the word-list lines of one delivery
+#   score_deliveries/d=<seq>/   the score lines of one delivery
+#   lexicon/d=<seq>/feeling=<F>/  the lexicon rows of the emotions recomputed by a delivery
+#   manifest/d=<seq>/           the emotions recomputed by that delivery (possibly to nothing)
+# The current version of a file is its latest delivery; the current rows of an emotion
+# are those of the latest delivery that recomputed it.
 
+_EMPTY_LINES = "path string, line_no bigint, line string"
+
+
+def _committed(spark: SparkSession, store_dir: str) -> set[str]:
+    """Sequence numbers of the deliveries whose manifest was written (the commit mark)."""
+    from affectlab.runtime import list_children
+
+    folder = f"{store_dir}/manifest"
+    return {n[2:] for n in list_children(spark, folder) if n.startswith("d=") and path_exists(spark, f"{folder}/{n}/_SUCCESS")}
+
+
+def _deliveries(spark: SparkSession, folder: str, schema: str, allowed: set[str]) -> DataFrame:
+    """The deliveries of a kind whose sequence number is in ``allowed``, with ``_d``."""
+    from affectlab.runtime import list_children
+
+    done = [n for n in list_children(spark, folder) if n.startswith("d=") and n[2:] in allowed]
+    done = [n for n in done if path_exists(spark, f"{folder}/{n}/_SUCCESS")]
+    if not done:
+        return spark.createDataFrame([], schema + ", _d string")
+    rows = spark.read.schema(schema).parquet(*[f"{folder}/{n}" for n in done])
+    return rows.withColumn("_d", F.regexp_extract(F.col("_metadata.file_path"), r"/d=([^/]+)/", 1))
 
-def _replace_files(current: DataFrame | None, delivery: DataFrame | None) -> DataFrame | None:
-    """The latest version of every file: delivered files replace all their earlier lines."""
-    if delivery is None:
-        return current
-    if current is None:
-        return delivery
-    kept = current.join(delivery.select("path").distinct(), "path", "left_anti")
-    return kept.unionByName(delivery)
+
+def _latest_files(lines: DataFrame) -> DataFrame:
+    """Lines of the latest delivery of every path (a later delivery replaces all lines)."""
+    latest = lines.groupBy("path").agg(F.max("_d").alias("_d"))
+    return lines.join(latest, ["path", "_d"], "left_semi").drop("_d")
+
+
+def current_lexicon(spark: SparkSession, store_dir: str) -> DataFrame | None:
+    """The stored lexicon: per emotion, the rows of the latest delivery that recomputed it."""
+    committed = _committed(spark, store_dir)
+    if not committed:
+        return None
+    manifest = _deliveries(spark, f"{store_dir}/manifest", "feeling string", committed)
+    latest = manifest.groupBy("feeling").agg(F.max("_d").alias("d"))
+    schema = T.StructType(list(LEXICON_SCHEMA.fields) + [T.StructField("d", T.StringType())])
+    if not path_exists(spark, f"{store_dir}/lexicon"):
+        return spark.createDataFrame([], LEXICON_SCHEMA)
+    rows = spark.read.schema(schema).option("basePath", f"{store_dir}/lexicon").parquet(f"{store_dir}/lexicon")
+    current = rows.join(latest, ["feeling", "d"], "left_semi")
+    return current.select(*LEXICON_SCHEMA.fieldNames())
 
 
 def refresh_lexicon(
@@ -299,42 +340,42 @@ def refresh_lexicon(
     A delivered file replaces every line of its earlier version. Only the emotions the
     delivery touches are recomputed: the folders of delivered word lists, and every
     emotion holding a lemma scored by an old or new version of a delivered score
-    file. Their rows replace the old ones in a new version of ``<store>/lexicon``; the
-    other emotions' rows are carried over unchanged.
+    file. The delivery writes its own lines and the recomputed emotions' rows; the rows
+    of other emotions stay where they are, so the work of a delivery grows with what it
+    changes, not with the whole lexicon.
     """
-    words_dir, scores_dir, lexicon_dir = f"{store_dir}/word_lines", f"{store_dir}/score_lines", f"{store_dir}/lexicon"
-    old_words, old_scores = read_current(spark, words_dir), read_current(spark, scores_dir)
-    old_lexicon = read_current(spark, lexicon_dir, LEXICON_SCHEMA)
-    words = _replace_files(old_words, word_delivery)
-    scores = _replace_files(old_scores, score_delivery)
-    if words is None:
-        raise ValueError("no word-list lines delivered yet")
-    words = spark.read.parquet(write_version(words, words_dir))
-    if scores is not None:
-        scores = spark.read.parquet(write_version(scores, scores_dir))
-    else:
-        scores = spark.createDataFrame([], "path string, line_no bigint, line string")
+    from affectlab.sinks.tables import new_version_name
 
+    seq = new_version_name()[2:]
+    words_dir, scores_dir = f"{store_dir}/word_deliveries", f"{store_dir}/score_deliveries"
+    committed = _committed(spark, store_dir)
+    old_scores = _latest_files(_deliveries(spark, scores_dir, _EMPTY_LINES, committed))
+    if word_delivery is not None:
+        word_delivery.select("path", "line_no", "line").write.mode("errorifexists").parquet(f"{words_dir}/d={seq}")
+    if score_delivery is not None:
+        score_delivery.select("path", "line_no", "line").write.mode("errorifexists").parquet(f"{scores_dir}/d={seq}")
+    visible = committed | {seq}
+    words = _latest_files(_deliveries(spark, words_dir, _EMPTY_LINES, visible))
+    scores = _latest_files(_deliveries(spark, scores_dir, _EMPTY_LINES, visible))
     scanned = lex_sources.lexicon_scan(words)
+
     touched = []
     if word_delivery is not None:
         touched.append(lex_sources.lexicon_scan(word_delivery).select("feeling"))
     if score_delivery is not None:
         changed_paths = score_delivery.select("path").distinct()
-        versions = score_delivery if old_scores is None else score_delivery.unionByName(
+        versions = score_delivery.select("path", "line_no", "line").unionByName(
             old_scores.join(changed_paths, "path", "left_semi")
         )
         scored = lex_sources.score_scan(versions).select("lemma").distinct()
         lemmas = single_words(lexicon_tokens(scanned)).select("feeling", "lemma")
         touched.append(lemmas.join(scored, "lemma", "left_semi").select("feeling"))
-    if old_lexicon is None or not touched:
-        fresh = build_lexicon(scanned, lex_sources.score_scan(scores))
-        return spark.read.schema(LEXICON_SCHEMA).parquet(write_version(fresh, lexicon_dir))
-    affected = touched[0]
-    for extra in touched[1:]:
-        affected = affected.unionByName(extra)
-    affected = affected.distinct()
+    affected = spark.createDataFrame([], "feeling string")
+    for part in touched:
+        affected = affected.unionByName(part)
+    affected = materialize(affected.distinct())
     recomputed = build_lexicon(scanned.join(affected, "feeling", "left_semi"), lex_sources.score_scan(scores))
-    carried = old_lexicon.join(affected, "feeling", "left_anti")
-    merged = carried.unionByName(recomputed)
-    return spark.read.schema(LEXICON_SCHEMA).parquet(write_version(merged, lexicon_dir))
+    recomputed.write.mode("errorifexists").partitionBy("feeling").parquet(f"{store_dir}/lexicon/d={seq}")
+    # the manifest is written last: it marks the delivery as committed
+    affected.write.mode("errorifexists").parquet(f"{store_dir}/manifest/d={seq}")
+    return current_lexicon(spark, store_dir)
