@@ -19,6 +19,7 @@ after a restart is dropped.
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,6 +75,20 @@ def read_message_batch(spark: SparkSession, source: str) -> DataFrame:
     return spark.read.schema(MESSAGE_LINES_SCHEMA).parquet(source)
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, n: int | None):
+    """Run streaming queries (and their micro-batch jobs) with ``n`` shuffle partitions."""
+    if n is None:
+        yield
+        return
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+
+
 def run_until_caught_up(writer, checkpoint: str) -> StreamingQuery:
     """Process everything available now, record progress, and stop."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
