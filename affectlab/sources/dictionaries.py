@@ -81,14 +81,14 @@ def load_text_dictionaries(text_dictionaries: DataFrame, bound: int = MAX_LITERA
     characters (deleted with one ``translate``) must always fit the bound.
     """
     resolved = resolve_text_dictionaries(text_dictionaries)
-    if len(resolved.limit(bound + 1).collect()) > bound:
+    rows = resolved.limit(bound + 1).collect()
+    if len(rows) > bound:
         punct = _bounded_collect(resolved.where(F.col("kind") == "punctuation"), "punctuation", bound)
         return TextDictionaries(
             punctuation=tuple(r["entry"] for r in sorted(punct, key=lambda r: r["entry_id"])),
             embedded=False,
             table=resolved,
         )
-    rows = _bounded_collect(resolved, "text_dictionaries", bound)
     by_kind: dict[str, list] = {}
     for r in sorted(rows, key=lambda r: r["entry_id"]):
         by_kind.setdefault(r["kind"], []).append(r)
@@ -169,12 +169,7 @@ def load_symbol_lists(
     if len(rows) > bound:
         return SymbolLists(None, table, bound)
     lists: dict[str, list[str]] = {c: [] for c in SYMBOL_COLUMNS}
-    emoji_rows = _bounded_collect(
-        emoji_dictionary(emoji_list_lines).select("category", "position", "symbol"), "emoji list", bound
-    )
-    for r in sorted(emoji_rows, key=lambda r: (r["category"], r["position"])):
-        lists[EMOJI_CATEGORIES[r["category"]]].append(r["symbol"])
     for r in rows:
-        if r["column"] in EMOTICON_KINDS:
+        if r["column"] in lists:
             lists[r["column"]].append(r["symbol"])
     return SymbolLists(MappingProxyType({k: tuple(v) for k, v in lists.items()}), table, bound)
