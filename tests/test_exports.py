@@ -125,3 +125,19 @@ def test_message_analysis_writes_its_tables(spark, odd):
     prof = spark.read.parquet(f"{out_dir}/symbol_profile")
     assert prof.count() == prof.select("msg_id").distinct().count()
     assert Counter(r[0] for r in counts.select(F.col("count") > 0).collect()) == Counter({True: counts.count()})
+
+
+def test_half_written_versions_are_ignored(spark):
+    from affectlab.sinks.tables import write_version
+
+    store = _fresh()
+    first = write_version(spark.range(3), f"{store}/t")
+    # a later version whose writer died before committing: data files but no _SUCCESS
+    os.makedirs(f"{store}/t/v=99999999T999999999999999-dead")
+    spark.range(100).write.parquet(f"{store}/tmp_copy")
+    for name in os.listdir(f"{store}/tmp_copy"):
+        if name.endswith(".parquet"):
+            with open(f"{store}/tmp_copy/{name}", "rb") as src, open(f"{store}/t/v=99999999T999999999999999-dead/{name}", "wb") as dst:
+                dst.write(src.read())
+    assert committed_versions(spark, f"{store}/t") == [first.rsplit("/", 1)[1]]
+    assert read_current(spark, f"{store}/t").count() == 3
