@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from affectlab.llm.columns import append_columns, documents
-from affectlab.llm.words import _TAIL, ALPHANUMERIC, mix, split_words, text_slices
+from affectlab.llm.words import ALPHANUMERIC, TAIL, mix, split_words, text_slices
 from affectlab.runtime import materialize
 
 SLOT_BITS = 20
@@ -54,7 +54,7 @@ def sentences(texts: list[bytes]) -> Sentences:
     slots = np.empty((len(text), 1 + len(BEGINNINGS)), np.int32)
     slots[:, 0] = mix(words.hashes) >> shift
     for j, n in enumerate(BEGINNINGS, 1):
-        slots[:, j] = np.where(length >= n, mix((eight & _TAIL[n]) + np.uint64(n << 56)) >> shift, 0)
+        slots[:, j] = np.where(length >= n, mix((eight & TAIL[n]) + np.uint64(n << 56)) >> shift, 0)
     begin = np.cumsum([0] + [len(t) + 1 for t in texts])[text[first]]
     return Sentences(slots, first, text[first], np.stack([words.starts[first] - begin, words.ends[last] - begin], 1))
 

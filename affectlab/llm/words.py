@@ -21,7 +21,7 @@ NOT_SPACE = np.array([b != 32 and not 9 <= b <= 13 for b in range(256)])
 ALPHANUMERIC = np.array([b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 for b in range(256)])
 
 _K1, _K2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
-_TAIL = np.array([0] + [(1 << (8 * n)) - 1 for n in range(1, 9)], dtype=np.uint64)
+TAIL = np.array([0] + [(1 << (8 * n)) - 1 for n in range(1, 9)], dtype=np.uint64)
 SLICE_BYTES, SLICE_ROWS = 4 << 20, 1 << 16
 MASK48 = np.uint64((1 << 48) - 1)
 
@@ -67,10 +67,10 @@ def split_words(texts: list[bytes], word_bytes: np.ndarray = NOT_SPACE, lower: b
         edges = np.concatenate(([0], edges))
     starts, ends = edges[0::2], edges[1::2]
     begins = np.cumsum([0] + [len(t) + 1 for t in texts])
-    return Words(data, _hash_ranges(data, starts, ends), starts, ends, np.searchsorted(starts, begins))
+    return Words(data, hash_ranges(data, starts, ends), starts, ends, np.searchsorted(starts, begins))
 
 
-def _hash_ranges(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def hash_ranges(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hash byte ranges eight bytes at a time; ranges that are done drop out of later rounds."""
     eight = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
     length = ends - starts
@@ -78,7 +78,7 @@ def _hash_ranges(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarra
     left, at = length, starts
     live = None
     while len(at):
-        part = mix((out if live is None else out[live]) ^ (eight[at] & _TAIL[np.minimum(left, 8)]))
+        part = mix((out if live is None else out[live]) ^ (eight[at] & TAIL[np.minimum(left, 8)]))
         if live is None:
             out = part
             live = np.flatnonzero(left > 8)

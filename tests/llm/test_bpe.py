@@ -24,10 +24,12 @@ def test_same_ids_and_text_as_the_library(tokenizer_path):
     rng = random.Random(5)
     letters = "aeth rsn'\n\t .,!09éßñ漢😀²_ΩЖ "
     made_up = ["".join(rng.choices(letters, k=rng.randint(1, 80))) for _ in range(2000)]
-    for text in ODD + made_up:
-        ids, decoded = _reference(library, text)
-        assert own.encode(text) == ids, text[:80]
-        assert own.decode(ids) == decoded, text[:80]
+    texts = ODD + made_up
+    for _ in range(2):  # the second time with remembered pieces
+        for text, packed in zip(texts, own.encode([t.encode() for t in texts])):
+            ids, decoded = _reference(library, text)
+            assert packed == ids, text[:80]
+            assert own.decode([ids]) == [decoded], text[:80]
 
 
 def test_documents(spark, documents_of, tokenizer_path):

@@ -46,5 +46,5 @@ def test_one_class_and_empty_tables(spark):
     model = fit(labelled_sample(docs, labels))
     out = score(docs, model)
     assert out.columns == ["doc_id", "text", "toxicity", "toxic_sentences"]
-    assert len({r.toxicity for r in out.collect()}) == 1
+    assert all(abs(r.toxicity - 0.75) < 0.01 for r in out.collect())
     assert score(docs.limit(0), fit(labelled_sample(docs, labels.limit(0)))).where(F.lit(True)).count() == 0
