@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from affectlab.llm.words import text_slices
+from affectlab.runtime import new_run_dir
 
 
 def append_columns(
@@ -37,3 +38,13 @@ def append_columns(
 def documents(spark, root: str) -> DataFrame:
     """The ``documents`` table below a data folder."""
     return spark.read.parquet(f"{root}/documents.parquet")
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared folder and read it back.
+
+    Later steps start from the table, also when an executor is lost.
+    """
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
