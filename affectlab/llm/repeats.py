@@ -204,6 +204,23 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", column: str = "text") ->
     return append_columns(both, column, "kept binary, n_removed long, n_spans long", cut).drop("_doc", "_version", "_spans")
 
 
+def rewrite(df: DataFrame, key: str = "doc_id", column: str = "text", size: str = "n_chars") -> DataFrame:
+    """Replace each text by what ``remove_repeats`` keeps; all rows and columns stay.
+
+    Characters cut in half at the edge of a removed run go too. ``size`` is set to the new number
+    of characters if there is such a column. Null texts stay null.
+    """
+
+    def decode(kept: list[bytes], rows: pa.RecordBatch) -> list[pa.Array]:
+        old = rows[rows.schema.get_field_index(column)]
+        return [pa.array([k.decode("utf-8", "ignore") if t.is_valid else None for k, t in zip(kept, old)], pa.string())]
+
+    out = append_columns(remove_repeats(df, key, column), "kept", f"`{column}` string", decode)
+    if size in df.columns:
+        out = out.withColumn(size, F.length(column).cast(df.schema[size].dataType))
+    return out.select(df.columns)
+
+
 def deduplicate_passages(spark: SparkSession, root: str) -> DataFrame:
     """What remains of each document once repeated 100-byte strings are removed, as sizes and a digest."""
     out = remove_repeats(documents(spark, root).select("doc_id", "text"))

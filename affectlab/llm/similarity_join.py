@@ -16,11 +16,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from affectlab.llm.columns import append_columns, documents
-from affectlab.llm.words import MASK48, distinct_per_text, mix, shingles, split_words, text_slices
+from affectlab.llm.columns import append_columns, documents, stored
+from affectlab.llm.words import distinct_per_text, mix, shingles, split_words, text_slices
 from affectlab.operators.graph import connected_components
 from affectlab.runtime import materialize
 
@@ -29,7 +29,8 @@ SHARED = 6
 # Only tokens below this bound are ever called frequent: those above seldom come early anyway.
 COUNTED = np.uint64(int(0.35 * (1 << 48)))
 FREQUENT, MAX_FREQUENT = 24, 500_000
-LEADER_ROUNDS = 2
+LEADER_ROUNDS = 1
+BITMAP, SALTS = 1 << 22, 16
 
 
 def _token_sets(texts: list[bytes], size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -43,8 +44,8 @@ def _set_keys(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return mix(total[offsets[1:]] - total[offsets[:-1]]).view(np.int64)
 
 
-def frequent_tokens(df: DataFrame, column: str, size: int, parts: int) -> np.ndarray:
-    """The most frequent shingles below ``COUNTED``, at most ``MAX_FREQUENT``.
+def frequent_tokens(df: DataFrame, column: str, size: int, parts: int) -> tuple[np.ndarray, int]:
+    """The most frequent shingles below ``COUNTED``, at most ``MAX_FREQUENT``, and the bits that number ranges.
 
     Tasks send sorted runs of tokens, packed by range, instead of a row per token.
     """
@@ -104,19 +105,8 @@ def _beginnings(values: np.ndarray, offsets: np.ndarray, lengths: np.ndarray, or
     return values[place[kept]], np.concatenate(([0], np.cumsum(lengths)))
 
 
-def _lists(values: np.ndarray, offsets: np.ndarray, kind: str) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(values.astype(np.int64).astype(kind)))
-
-
-def near_duplicate_groups(df: DataFrame, key: str = "doc_id", column: str = "text", size: int = 4, percent: int = 85) -> DataFrame:
-    """(key, n_shingles, component_id) of every row: its group of linked documents.
-
-    Rows are linked if 100 * shared shingles >= ``percent`` * shingles of either; shingles are runs
-    of ``size`` lower-cased words, or the whole text if it has fewer. ``component_id`` is the smallest
-    ``key`` in the group. Texts that are null or without words are linked with nothing and keep
-    their own key; rows without a key take part, and have no ``component_id`` if none in their group
-    has a key. Repeated rows stay.
-    """
+def _group(df: DataFrame, key: str, column: str, size: int, percent: int) -> DataFrame:
+    """(id, version, n, group) of every row; ``group`` tells linked texts, ``version`` texts of one id."""
     spark = df.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = df.select(F.col(key).alias("id"), F.col(column).alias("text"))
@@ -126,37 +116,20 @@ def near_duplicate_groups(df: DataFrame, key: str = "doc_id", column: str = "tex
     def describe(texts: list[bytes], batch: pa.RecordBatch) -> list[pa.Array]:
         values, offsets = _token_sets(texts, size)
         n = np.diff(offsets)
-        needed = (n * percent + 99) // 100
-        lengths = n - needed + np.minimum(SHARED, needed)
-        half = MASK48 >> np.uint64(1)
         last = _is_frequent(values, shared_frequent.value, bits).astype(np.uint64) << np.uint64(47)
-        first = _lists(*_beginnings(values, offsets, lengths, values >> np.uint64(1) | last), "int64")
-        others = [
-            _lists(*_beginnings(values, offsets, lengths, mix(values ^ np.uint64(seed)) & half), "int32") for seed in (1, 2)
-        ]
-        return [pa.array(n, pa.int32()), pa.array(_set_keys(values, offsets)), first, *others]
-
-    added = "n int, node long, first array<long>, second array<int>, third array<int>"
-    described = materialize(append_columns(rows, "text", added, describe).drop("text"))
-    sets = described.where("n > 0").dropDuplicates(["node"])
-    tokens = sets.select("node", "n", F.explode("first").alias("token"))
-    common = tokens.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1").select("token")
-    shared = tokens.join(common, "token")
-    enough = shared.groupBy("node").agg(F.count("*").alias("c"), F.first("n").alias("n")).where(_least("c", "n", "n", percent))
-    shared = materialize(shared.join(enough.select("node"), "node"))
-
-    candidates = shared.select("node").distinct()
-    origin = described.join(candidates, "node").groupBy("node").agg(F.min(F.struct("id")).alias("id"))
-    origin = origin.select("node", F.col("id.id").alias("id"))
+        first, ends = _beginnings(values, offsets, _length(n, percent), values >> np.uint64(1) | last)
+        lists = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(first.astype(np.int64)))
+        return [pa.array(n, pa.int32()), pa.array(_set_keys(values, offsets)), lists]
 
-    def whole(texts: list[bytes], batch: pa.RecordBatch) -> list[pa.Array]:
-        values, offsets = _token_sets(texts, size)
-        return [pa.array(_set_keys(values, offsets)), _lists(values, offsets, "int64")]
-
-    texts = rows.join(origin, rows["id"].eqNullSafe(origin["id"])).select("node", "text")
-    members = append_columns(texts.withColumnRenamed("node", "wanted"), "text", "node long, tokens array<long>", whole)
-    members = members.where("node = wanted").select("node", "tokens").dropDuplicates(["node"])
-    members = materialize(members.join(sets.select("node", "n", "second", "third"), "node"))
+    versioned = rows.withColumn("version", F.xxhash64("text"))
+    described = stored(append_columns(versioned, "text", "n int, node long, first array<long>", describe).drop("text"), "similarity")
+    tokens = described.where("n > 0").dropDuplicates(["node"]).select("node", "n", F.explode("first").alias("token"))
+    common = tokens.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1").select("token")
+    shared = stored(tokens.join(common, "token"), "similarity")
+    enough = shared.groupBy("node", "n").agg(F.count("*").alias("c")).where(_enough("c", "n", "n", percent))
+    candidates = materialize(enough.select("node"))
+    shared = shared.join(candidates, "node")
+    members = _members(rows, candidates, size)
 
     links = None
     groups = candidates.withColumn("component", F.col("node"))
@@ -165,28 +138,33 @@ def near_duplicate_groups(df: DataFrame, key: str = "doc_id", column: str = "tex
         if turn < LEADER_ROUNDS:
             leader = F.min(F.struct(F.xxhash64("node", F.lit(turn)), F.col("node"), F.col("n"), F.col("component")))
             mixed = now.groupBy("token").agg(leader.alias("l"), F.min("component").alias("low"), F.max("component").alias("high"))
-            other = mixed.where("low != high").select("token", F.col("l.node").alias("other"), F.col("l.n").alias("m"), F.col("l.component").alias("apart"))
+            other = mixed.where("low != high").select("token", "l.node", "l.n", "l.component")
+            apart = F.col("component") != F.col("far")
         else:
-            other = now.select("token", F.col("node").alias("other"), F.col("n").alias("m"), F.col("component").alias("apart"))
-        close = (F.col("component") < F.col("apart") if turn == LEADER_ROUNDS else F.col("component") != F.col("apart")) & (
-            100 * F.least("n", "m") >= percent * F.greatest("n", "m")
-        )
-        pairs = now.join(other, "token").where(close).groupBy("node", "other").agg(
-            F.count("*").alias("c"), F.first("n").alias("n"), F.first("m").alias("m")
-        )
-        pairs = pairs.where(_least("c", "n", "m", percent)).select("node", "other")
-        found = _verified(pairs, members, percent)
+            other = now.select("token", "node", "n", "component")
+            apart = F.col("component") < F.col("far")
+        close = 100 * F.least("n", "m") >= percent * F.greatest("n", "m")
+        pairs = now.join(other.toDF("token", "other", "m", "far"), "token").where(apart & close)
+        pairs = pairs.groupBy("node", "other", "n", "m").agg(F.count("*").alias("c")).where(_enough("c", "n", "m", percent))
+        found = _verified(materialize(pairs.select("node", "other")), members, percent)
         links = materialize(found if links is None else links.unionByName(found))
         components = connected_components(spark, links).withColumnRenamed("node", "at")
-        groups = materialize(
-            candidates.join(components, F.col("node") == F.col("at"), "left").select(
-                "node", F.coalesce("component", "node").alias("component")
-            )
-        )
-    grouped = groups.where("node != component").select("node", "component")
-    grouped = grouped.unionByName(grouped.select(F.col("component").alias("node"), "component").distinct())
-    placed = described.select("id", "n", "node").join(grouped, "node", "left")
-    placed = placed.withColumn("group", F.coalesce("component", "node"))
+        joined = candidates.join(components, F.col("node") == F.col("at"), "left")
+        groups = materialize(joined.select("node", F.coalesce("component", "node").alias("component")))
+    placed = described.drop("first").join(groups, "node", "left")
+    return placed.select("id", "version", "n", F.coalesce("component", "node").alias("group"))
+
+
+def near_duplicate_groups(df: DataFrame, key: str = "doc_id", column: str = "text", size: int = 4, percent: int = 85) -> DataFrame:
+    """(key, n_shingles, component_id) of every row: its group of linked documents.
+
+    Rows are linked if 100 * shared shingles >= ``percent`` * shingles of either; shingles are runs
+    of ``size`` lower-cased words, or the whole text if it has fewer. ``component_id`` is the smallest
+    ``key`` in the group. Texts that are null or without words are linked with nothing and keep
+    their own key; rows without a key take part, and have no ``component_id`` if none in their group
+    has a key. Repeated rows stay.
+    """
+    placed = materialize(_group(df, key, column, size, percent))
     lowest = placed.where("n > 0").groupBy("group").agg(F.min("id").alias("lowest"))
     return placed.join(lowest, "group", "left").select(
         F.col("id").alias(key),
@@ -195,24 +173,111 @@ def near_duplicate_groups(df: DataFrame, key: str = "doc_id", column: str = "tex
     )
 
 
-def _least(count: str, n: str, m: str, percent: int):
+def keep_first(df: DataFrame, key: str = "doc_id", column: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
+    """Only the row with the smallest ``key`` of each near-duplicate group, with all its columns.
+
+    Texts without words are in no group and all stay. Rows that repeat both key and text count once.
+    """
+    placed = materialize(_group(df, key, column, size, percent))
+    order = F.min(F.struct(F.col("id").isNull(), F.col("id"), F.col("version")))
+    first = placed.where("n > 0").groupBy("group").agg(order.alias("f")).select("f.id", "f.version")
+    kept = first.unionByName(placed.where("n = 0").select("id", "version").distinct())
+    kept = kept.withColumnsRenamed({"id": "_id", "version": "_version"})
+    rows = df.withColumn("_own", F.xxhash64(column))
+    chosen = rows.join(kept, F.col(key).eqNullSafe(F.col("_id")) & (F.col("_own") == F.col("_version")))
+    return chosen.dropDuplicates([key, "_own"]).select(df.columns)
+
+
+def _length(n: np.ndarray, percent: int) -> np.ndarray:
+    """Tokens at the beginning of a set of ``n`` among which similar sets must share enough."""
+    needed = (n * percent + 99) // 100
+    return n - needed + np.minimum(SHARED, needed)
+
+
+def _enough(count: str, n: str, m: str, percent: int) -> Column:
     """Whether ``count`` shared tokens are as many as similar sets of these sizes must have."""
-    needed = F.floor((F.least(n, m) * percent + 99) / 100)
-    return F.col(count) >= F.least(F.lit(SHARED), needed)
+    return F.col(count) >= F.least(F.lit(SHARED), F.floor((F.least(n, m) * percent + 99) / 100))
+
+
+def _members(rows: DataFrame, candidates: DataFrame, size: int) -> DataFrame:
+    """(node, tokens) of the candidates, six bytes per token.
+
+    The texts are read again and filtered by a bitmap of fixed size, so that few others are shuffled.
+    """
+    slots = candidates.select(F.pmod("node", F.lit(BITMAP)).cast("int").alias("slot")).distinct().toPandas()["slot"]
+    bitmap = np.zeros(BITMAP, bool)
+    bitmap[slots.to_numpy(np.int64)] = True
+    wanted = rows.sparkSession.sparkContext.broadcast(np.packbits(bitmap, bitorder="little"))
+
+    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, texts in text_slices(batch, "text"):
+                values, offsets = _token_sets(texts, size)
+                nodes, at = np.unique(_set_keys(values, offsets), return_index=True)
+                slot = nodes % BITMAP
+                kept = (wanted.value[slot >> 3] >> (slot & 7) & 1).astype(bool) & (np.diff(offsets)[at] > 0)
+                packed = values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6]
+                sets = [packed[offsets[i] : offsets[i + 1]].tobytes() for i in at[kept]]
+                yield pa.RecordBatch.from_arrays([pa.array(nodes[kept]), pa.array(sets, pa.binary())], names=["node", "tokens"])
+
+    return stored(rows.mapInArrow(collect, "node long, tokens binary").dropDuplicates(["node"]), "similarity")
+
+
+def _unpack(tokens: bytes) -> np.ndarray:
+    return np.pad(np.frombuffer(tokens, np.uint8).reshape(-1, 6), ((0, 0), (0, 2))).view("<u8").reshape(-1)
+
+
+class _TokenSet:
+    """One set with its beginnings under the second and third order."""
+
+    def __init__(self, tokens: bytes, percent: int):
+        self.values = _unpack(tokens)
+        length = int(_length(np.array([len(self.values)]), percent)[0])
+        self.beginnings = []
+        for seed in (1, 2):
+            order = mix(self.values ^ np.uint64(seed))
+            self.beginnings.append(np.sort(order)[:length])
+
+    def similar(self, other: _TokenSet, percent: int) -> bool:
+        n, m = len(self.values), len(other.values)
+        needed = min(SHARED, (min(n, m) * percent + 99) // 100)
+        for a, b in zip(self.beginnings, other.beginnings):
+            if _overlap(a, b) < needed:
+                return False
+        same = _overlap(self.values, other.values)
+        return 100 * same >= percent * (n + m - same)
+
+
+def _overlap(a: np.ndarray, b: np.ndarray) -> int:
+    both = np.sort(np.concatenate((a, b)))
+    return int((both[1:] == both[:-1]).sum())
 
 
 def _verified(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
-    """Pairs that share enough under the other two orders, and whose sets are similar."""
-    a = members.select("node", *(F.col(c).alias(f"{c}_a") for c in ("n", "second", "third", "tokens")))
-    b = members.select(F.col("node").alias("other"), *(F.col(c).alias(f"{c}_b") for c in ("n", "second", "third", "tokens")))
-    needed = F.least(F.lit(SHARED), F.floor((F.least("n_a", "n_b") * percent + 99) / 100))
-    both = pairs.join(a, "node").join(b, "other")
-    for order in ("second", "third"):
-        both = both.where(F.size(F.array_intersect(f"{order}_a", f"{order}_b")) >= needed)
-    same = F.size(F.array_intersect("tokens_a", "tokens_b"))
-    return both.where(100 * same >= percent * (F.col("n_a") + F.col("n_b") - same)).select(
-        F.col("node").alias("u"), F.col("other").alias("v")
-    )
+    """Pairs (u, v) that share enough under the other two orders, and whose sets are similar.
+
+    The partners of a document follow it in one stream; those of a popular one are spread over
+    several streams.
+    """
+    salted = pairs.withColumn("salt", F.pmod(F.xxhash64("node"), F.lit(SALTS)))
+    heads = salted.select(F.col("other").alias("node"), "other", "salt").distinct()
+    parts = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    listed = salted.select("node", "other", "salt").unionByName(heads).join(members, "node")
+    streams = listed.repartition(parts, "other", "salt").sortWithinPartitions("other", "salt", F.col("node") != F.col("other"))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        head, leader = None, None
+        for batch in batches:
+            u, v = [], []
+            for node, other, tokens in zip(batch["node"].to_pylist(), batch["other"].to_pylist(), batch["tokens"]):
+                own = _TokenSet(tokens.as_buffer(), percent)
+                if node == other:
+                    head, leader = node, own
+                elif head == other and own.similar(leader, percent):
+                    u.append(node), v.append(other)
+            yield pa.RecordBatch.from_arrays([pa.array(u, pa.int64()), pa.array(v, pa.int64())], names=["u", "v"])
+
+    return streams.mapInArrow(compare, "u long, v long")
 
 
 def group_documents(spark: SparkSession, root: str) -> DataFrame:
