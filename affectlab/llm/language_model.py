@@ -3,7 +3,7 @@
 The probability of a word is that of its class times that of the word in its class. Classes are the
 most frequent words, one each, and groups of other words with similar endings that follow the same
 frequent words. A softmax over the classes has hashed features of the words before: the last one, the
-last two, and two that skip words. Within a class only the word's own frequency counts, for which the
+last two, and the one before the last, which skips a word. Within a class only the word's own frequency counts, for which the
 maximum-entropy solution is known: its smoothed share of the class.
 
 Training tasks make gradient steps over their documents, and their weights are averaged. Word counts
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from affectlab.llm.columns import documents, stored
 from affectlab.llm.words import mix, split_words, text_slices
 
-FREQUENT, SINGLE, GROUPS = 4096, 63, 16
+FREQUENT, SINGLE, GROUPS = 4096, 31, 16
 CLASSES = 1 + SINGLE + GROUPS  # the end of a text, frequent words, groups
 SHAPE_BITS, ROW_BITS, BATCH = 12, 14, 2048
 SMOOTHING = 0.1
@@ -71,8 +71,8 @@ class Tokens:
         history = np.ones(n, np.uint64)
         history[at] = self.hashes
         place = np.arange(n) - (words.first[:-1] + np.arange(len(texts)))[self.text]
-        back = [np.where(place >= k, np.concatenate((np.zeros(k, np.uint64), history[: n - k]))[:n], np.uint64(2)) for k in (1, 2, 3)]
-        parts = (back[0], back[0] + mix(back[1]), mix(back[1]) + np.uint64(3), mix(back[2]) + np.uint64(4))
+        back = [np.where(place >= k, np.concatenate((np.zeros(k, np.uint64), history[: n - k]))[:n], np.uint64(2)) for k in (1, 2)]
+        parts = (back[0], back[0] + mix(back[1]), mix(back[1]) + np.uint64(3))
         self.rows = np.stack([mix(p * _K + np.uint64(i)) >> np.uint64(64 - ROW_BITS) for i, p in enumerate(parts)], 1).astype(np.int64)
 
 

@@ -6,8 +6,9 @@ passages found in many documents seldom bring two of them together; documents th
 its beginnings are candidates. They must share as much under two other orders before their whole
 sets are compared.
 
-Equal sets are joined once. Groups of near copies are first linked through a few leading members;
-only documents that are then still apart are paired, so a large group does not yield all its pairs.
+Equal sets are joined once. Crowds of near copies are compared in blocks, as products of token
+matrices. Other documents are first linked through a leading member, and only those that are then
+still apart are paired, so that no large group yields all its pairs.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ SHARED = 6
 COUNTED = np.uint64(int(0.35 * (1 << 48)))
 FREQUENT, MAX_FREQUENT = 24, 500_000
 LEADER_ROUNDS = 1
+# Documents around one leader that are compared block by block instead of pair by pair, and the size of a block.
+CROWD, BLOCK = 200, 400
 BITMAP, SALTS = 1 << 22, 16
 
 
@@ -131,30 +134,83 @@ def _group(df: DataFrame, key: str, column: str, size: int, percent: int) -> Dat
     shared = shared.join(candidates, "node")
     members = _members(rows, candidates, size)
 
-    links = None
-    groups = candidates.withColumn("component", F.col("node"))
+    crowds = materialize(_crowds(shared))
+    links = materialize(_within_crowds(crowds, members, percent))
+    groups = _components(candidates, links)
+    shared = shared.join(crowds.select("node", "home"), "node", "left")
     for turn in range(LEADER_ROUNDS + 1):
         now = shared.join(groups, "node")
+        away = ~F.col("home").eqNullSafe(F.col("there")) | F.col("home").isNull()
         if turn < LEADER_ROUNDS:
-            leader = F.min(F.struct(F.xxhash64("node", F.lit(turn)), F.col("node"), F.col("n"), F.col("component")))
+            leader = F.min(F.struct(F.xxhash64("node", F.lit(turn)), F.col("node"), F.col("n"), F.col("component"), F.col("home")))
             mixed = now.groupBy("token").agg(leader.alias("l"), F.min("component").alias("low"), F.max("component").alias("high"))
-            other = mixed.where("low != high").select("token", "l.node", "l.n", "l.component")
+            other = mixed.where("low != high").select("token", "l.node", "l.n", "l.component", "l.home")
             apart = F.col("component") != F.col("far")
         else:
-            other = now.select("token", "node", "n", "component")
+            other = now.select("token", "node", "n", "component", "home")
             apart = F.col("component") < F.col("far")
         close = 100 * F.least("n", "m") >= percent * F.greatest("n", "m")
-        pairs = now.join(other.toDF("token", "other", "m", "far"), "token").where(apart & close)
+        pairs = now.join(other.toDF("token", "other", "m", "far", "there"), "token").where(apart & close & away)
         pairs = pairs.groupBy("node", "other", "n", "m").agg(F.count("*").alias("c")).where(_enough("c", "n", "m", percent))
         found = _verified(materialize(pairs.select("node", "other")), members, percent)
-        links = materialize(found if links is None else links.unionByName(found))
-        components = connected_components(spark, links).withColumnRenamed("node", "at")
-        joined = candidates.join(components, F.col("node") == F.col("at"), "left")
-        groups = materialize(joined.select("node", F.coalesce("component", "node").alias("component")))
+        links = materialize(links.unionByName(found))
+        groups = _components(candidates, links)
     placed = described.drop("first").join(groups, "node", "left")
     return placed.select("id", "version", "n", F.coalesce("component", "node").alias("group"))
 
 
+def _components(candidates: DataFrame, links: DataFrame) -> DataFrame:
+    found = connected_components(candidates.sparkSession, links).withColumnRenamed("node", "at")
+    joined = candidates.join(found, F.col("node") == F.col("at"), "left")
+    return materialize(joined.select("node", F.coalesce("component", "node").alias("component")))
+
+
+def _crowds(shared: DataFrame) -> DataFrame:
+    """(node, home, blocks) of the documents that gather around one leader in large numbers.
+
+    The leader of a token is its holder with the lowest hash; a document's home is the lowest leader
+    of its tokens, which near copies have in common.
+    """
+    leader = F.min(F.struct(F.xxhash64("node").alias("h"), F.col("node"))).alias("leader")
+    leaders = shared.groupBy("token").agg(leader)
+    homes = shared.join(leaders, "token").groupBy("node").agg(F.min("leader").alias("l")).select("node", F.col("l.node").alias("home"))
+    crowded = homes.groupBy("home").agg(F.count("*").alias("c")).where(F.col("c") >= CROWD)
+    return homes.join(crowded.select("home", F.ceil(F.col("c") / BLOCK).cast("int").alias("blocks")), "home")
+
+
+def _within_crowds(crowds: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """Links (u, v) that connect all similar documents of each crowd, one pair of blocks per task group."""
+    own = F.pmod(F.xxhash64("node", F.lit(1)), F.col("blocks")).cast("int")
+    dealt = crowds.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    dealt = dealt.select("node", "home", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+
+    def compare(group: pa.Table) -> pa.Table:
+        nodes = group["node"].to_numpy()
+        sets = [_unpack(t.as_buffer()) for t in group["tokens"]]
+        n = np.array([len(x) for x in sets], np.float32)
+        row = np.repeat(np.arange(len(sets)), n.astype(np.int64))
+        _, token, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        row, token = row[holders[token] > 1], token[holders[token] > 1]
+        _, token = np.unique(token, return_inverse=True)
+        order = np.argsort(token, kind="stable")
+        row, token = row[order], token[order]
+        same = np.zeros((len(sets), len(sets)), np.float32)
+        for low in range(0, int(token[-1]) + 1 if len(token) else 0, 4096):
+            a, b = np.searchsorted(token, (low, low + 4096))
+            held = np.zeros((len(sets), 4096), np.float32)
+            held[row[a:b], token[a:b] - low] = 1
+            same += held @ held.T
+        linked = 100 * same >= percent * (n[:, None] + n - same)
+        np.fill_diagonal(linked, True)
+        label, before = np.arange(len(sets)), None
+        while before is None or (label != before).any():
+            before = label
+            label = np.where(linked, label, len(sets)).min(axis=1)
+        return pa.table({"u": nodes[label != np.arange(len(sets))], "v": nodes[label[label != np.arange(len(sets))]]})
+
+    return dealt.join(members, "node").groupBy("home", "i", "j").applyInArrow(compare, "u long, v long")
+
+
 def near_duplicate_groups(df: DataFrame, key: str = "doc_id", column: str = "text", size: int = 4, percent: int = 85) -> DataFrame:
     """(key, n_shingles, component_id) of every row: its group of linked documents.
 

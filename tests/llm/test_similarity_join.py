@@ -2,6 +2,9 @@
 
 import random
 
+import pytest
+
+from affectlab.llm import similarity_join
 from affectlab.llm.similarity_join import group_documents
 
 
@@ -49,7 +52,10 @@ def _rows():
     return rows + [(5000, texts[0]), (5000, texts[1]), (None, texts[2]), (None, "alone without id"), rows[3]]
 
 
-def test_same_groups_as_all_pairs(spark, documents_of):
+@pytest.mark.parametrize("crowd", [200, 5])
+def test_same_groups_as_all_pairs(spark, documents_of, monkeypatch, crowd):
+    monkeypatch.setattr(similarity_join, "CROWD", crowd)
+    monkeypatch.setattr(similarity_join, "BLOCK", 4)
     rows = _rows()
     got = sorted(map(tuple, group_documents(spark, documents_of(rows)).collect()), key=str)
     assert got == _expected(rows)
