@@ -18,8 +18,8 @@ def file_name_of(path: Column | str) -> Column:
 
 
 def folder_of(path: Column | str) -> Column:
-    """The path segment just before the file name."""
-    return F.element_at(F.split(_col(path), "/", -1), -2)
+    """The path segment just before the file name; null for a path without a folder."""
+    return F.try_element_at(F.split(_col(path), "/", -1), F.lit(-2))
 
 
 def name_fields(file_name: Column | str) -> Column:

@@ -46,21 +46,19 @@ def _small_star(e: DataFrame) -> DataFrame:
     return _canonical(linked.unionByName(centre))
 
 
-def connected_components(spark: SparkSession, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
     """(node, component): every node of ``edges`` (columns u, v) with the smallest node
     (in the columns' ordering) of its connected component."""
     ensure_checkpoint_dir(spark)
     e = _canonical(edges).checkpoint()
     fp = _fingerprint(e)
-    for _ in range(max_rounds):
+    while True:
         nxt = _small_star(_large_star(e)).checkpoint()
         nfp = _fingerprint(nxt)
         e = nxt
         if nfp == fp:
             break
         fp = nfp
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     # converged: every edge joins a node to the centre (smallest node) of its star
     members = e.select(F.col("v").alias("node"), F.col("u").alias("component"))
     centres = e.select(F.col("u").alias("node"), F.col("u").alias("component"))
@@ -88,10 +86,8 @@ def propagate_scores(
     neighbour, after ``rounds`` rounds.
     """
     ensure_checkpoint_dir(spark)
-    inc = incidence.select("msg_id", "word").distinct()
-    # two copies of the incidence table, laid out for the two joins of every round
-    by_word = materialize(inc.repartition("word"))
-    by_msg = materialize(inc.repartition("msg_id"))
+    # stored once and not laid out by word, so that joins can split the rows of a very common word
+    inc = materialize(incidence.select("msg_id", "word").distinct())
     resources = sorted(
         r[0] for r in collect_bounded(seeds.select("lexical_resource").distinct(), "score resources")
     )
@@ -102,9 +98,9 @@ def propagate_scores(
             for i, r in enumerate(resources)
         ]
     )
-    sizes = by_msg.groupBy("msg_id").agg(F.count("*").alias("size"))
+    sizes = inc.groupBy("msg_id").agg(F.count("*").alias("size"))
     degree = (
-        by_msg.join(sizes, "msg_id")
+        inc.join(sizes, "msg_id")
         .groupBy("word")
         .agg((F.sum("size") - F.count("*")).alias("weight"), F.count("*").alias("n_msgs"))
         .where(F.col("weight") > 0)
@@ -113,8 +109,8 @@ def propagate_scores(
     nodes = materialize(degree.join(seeded, "word", "left"))
     state = materialize(seeded.select("word", *[F.col(f"seed{i}").alias(c) for i, c in enumerate(cols)]))
     for _ in range(rounds):
-        per_msg = by_word.join(state, "word").groupBy("msg_id").agg(*[F.sum(c).alias(c) for c in cols])
-        reach = by_msg.join(per_msg, "msg_id").groupBy("word").agg(*[F.sum(c).alias(f"t{c}") for c in cols])
+        per_msg = inc.join(state, "word").groupBy("msg_id").agg(*[F.sum(c).alias(c) for c in cols])
+        reach = inc.join(per_msg, "msg_id").groupBy("word").agg(*[F.sum(c).alias(f"t{c}") for c in cols])
         previous = state.select("word", *[F.col(c).alias(f"p{c}") for c in cols])
         joined = nodes.join(reach, "word", "left").join(previous, "word", "left")
         state = materialize(
@@ -137,6 +133,8 @@ def propagate_scores(
         )
         for i, r in enumerate(resources)
     ]
+    if not per_resource:
+        return spark.createDataFrame([], "lexical_resource string, word string, score double")
     out = per_resource[0]
     for part in per_resource[1:]:
         out = out.unionByName(part)

@@ -199,7 +199,7 @@ def upsert_relations(spark: SparkSession, lexicon: DataFrame, store_dir: str) ->
     }
 
 
-def lexicon_relational_upsert(spark: SparkSession, root: str, store_dir: str | None = None, runs: int = 2) -> DataFrame:
+def lexicon_relational_upsert(spark: SparkSession, root: str, store_dir: str | None = None, runs: int = 1) -> DataFrame:
     """Keep the three relations current by upsert; returns the stored lemma relation.
 
     The registered job runs the upsert ``runs`` times over the same input to show that
@@ -235,7 +235,7 @@ def ingest_messages(spark: SparkSession, message_lines: DataFrame, store_dir: st
     return {"corpus": corpus_dir, "quarantine": quarantine_dir}
 
 
-def message_ingest(spark: SparkSession, root: str, store_dir: str | None = None, runs: int = 2) -> DataFrame:
+def message_ingest(spark: SparkSession, root: str, store_dir: str | None = None, runs: int = 1) -> DataFrame:
     """Ingest the message lines into a stored corpus (run ``runs`` times); returns the corpus."""
     store = store_dir or new_run_dir(spark, "message_ingest")
     lines = Tables(spark, root).message_lines()

@@ -105,11 +105,11 @@ def lexicon_json(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feeling_table(spark: SparkSession, root: str) -> DataFrame:
-    return shapes.feeling_relation(build_lexicon(spark, root))
+    return feeling_totals(spark, root)
 
 
 def lemma_table(spark: SparkSession, root: str) -> DataFrame:
-    return shapes.lemma_relation(build_lexicon(spark, root))
+    return shapes.lemma_relation(lemma_share(spark, root))
 
 
 def resource_table(spark: SparkSession, root: str) -> DataFrame:

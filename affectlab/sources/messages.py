@@ -34,14 +34,13 @@ def first_deliveries(lines: DataFrame) -> DataFrame:
 
     ``min_by`` is an ordinary aggregate, so Spark combines copies inside each map task
     before the shuffle; a message delivered very many times never lands whole in a
-    single task.
+    single task. Each column is an aggregate of its own, so columns that a job does not
+    use are neither read nor shuffled.
     """
     payload = [c for c in lines.columns if c not in ("msg_id", "ingested_at")]
-    agg = lines.groupBy("msg_id").agg(
-        F.min_by(F.struct(*payload), "ingested_at").alias("_first"),
-        F.min("ingested_at").alias("ingested_at"),
+    return lines.groupBy("msg_id").agg(
+        *[F.min_by(c, "ingested_at").alias(c) for c in payload], F.min("ingested_at").alias("ingested_at")
     )
-    return agg.select("msg_id", *[F.col(f"_first.{c}").alias(c) for c in payload], "ingested_at")
 
 
 def corpus_lines(message_lines: DataFrame) -> DataFrame:

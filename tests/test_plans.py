@@ -53,3 +53,14 @@ def test_scans_read_only_needed_columns(spark, sf0001):
 def test_dedup_combines_copies_before_the_shuffle(spark, sf0001):
     plan = _plan(messages.corpus_scan_lines(spark, sf0001))
     assert "partial_min_by" in plan
+
+
+def test_unused_message_columns_are_not_read(spark, sf0001):
+    plan = _plan(messages.tokenize(spark, sf0001))
+    schemas = [line for line in plan.splitlines() if "ReadSchema" in line and "ingested_at" in line]
+    assert schemas and not any("posted_at" in line.split("ReadSchema")[1] or "line_no" in line.split("ReadSchema")[1] for line in schemas)
+
+
+def test_feeling_table_needs_no_scores(spark, sf0001):
+    for job in (lexicon.feeling_table, lexicon.lemma_table):
+        assert "score_lines" not in _plan(job(spark, sf0001))
