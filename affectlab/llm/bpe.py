@@ -35,7 +35,7 @@ CLASSES[[*range(65, 91), *range(97, 123), *range(128, 256)]] = LETTER
 CLASSES[48:58], CLASSES[9:14], CLASSES[32] = DIGIT, BLANK, SPACE
 # First bytes of characters that need the pattern itself: all but U+00C0 to U+027F and U+0400 to U+047F.
 UNUSUAL = np.isin(np.arange(256), [0xC2, *range(0xCA, 0xD0), *range(0xD2, 256)])
-TABLE_BITS, TABLE_IDS = 20, 8
+TABLE_BITS, TABLE_IDS = 19, 8
 LONGEST = 48
 NO_PAIR = np.int64(1 << 62)
 

@@ -11,6 +11,9 @@ from pyspark.sql.types import StructType
 from affectlab.llm.words import text_slices
 from affectlab.runtime import new_run_dir
 
+# Text turned into arrays at once; it bounds the memory of a task.
+SLICE_BYTES = 1 << 20
+
 
 def append_columns(
     df: DataFrame, column: str, added: str, compute: Callable[[list[bytes], pa.RecordBatch], list[pa.Array]]
@@ -28,7 +31,7 @@ def append_columns(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, texts in text_slices(batch, column):
+            for rows, texts in text_slices(batch, column, SLICE_BYTES):
                 arrays = [rows.column(i) for i in kept] + compute(texts, rows)
                 yield pa.RecordBatch.from_arrays(arrays, names=schema.names)
 

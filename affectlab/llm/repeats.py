@@ -102,7 +102,7 @@ def repeated_spans(df: DataFrame, key: str = "doc_id", column: str = "text") ->
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part, texts in text_slices(batch, "text"):
+            for part, texts in text_slices(batch, "text", 2 << 20):
                 text, start, count, anchor, content = anchored_runs(texts)
                 version = np.array([zlib.crc32(t) >> 1 for t in texts], np.int64)[text]
                 arrays = [part["doc"].to_numpy()[text], version << 32 | start, count.astype(np.int32), anchor.view(np.int64), content.view(np.int64)]
