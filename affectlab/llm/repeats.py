@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from affectlab.llm.columns import append_columns, documents, stored
@@ -62,10 +62,19 @@ def anchored_runs(texts: list[bytes]) -> tuple[np.ndarray, ...]:
         content = hash_ranges(data, begin, begin + count + WINDOW - 1)
         out.append((owner, begin - (ends[owner] - [len(texts[i]) for i in owner]), count, grams[anchor[first]], content))
     if not out:
-        return tuple(np.zeros(0, np.int64) for _ in range(5))
+        return tuple(np.zeros(0, kind) for kind in [np.int64] * 3 + [np.uint64] * 2)
     return tuple(np.concatenate(column) for column in zip(*out))
 
 
+def _later(content: np.ndarray, doc: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Runs that equal one of these runs with a lower (doc, at)."""
+    order = np.lexsort((at, doc, content))
+    before, own = order[:-1], order[1:]
+    later = np.zeros(len(content), bool)
+    later[own] = (content[own] == content[before]) & ((doc[own] != doc[before]) | (at[own] != at[before]))
+    return later
+
+
 def repeated_windows(runs: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """Windows of the given runs that equal an earlier one: row and offset.
 
@@ -104,21 +113,32 @@ def repeated_spans(df: DataFrame, key: str = "doc_id", column: str = "text") ->
         for batch in batches:
             for part, texts in text_slices(batch, "text", 2 << 20):
                 text, start, count, anchor, content = anchored_runs(texts)
-                version = np.array([zlib.crc32(t) >> 1 for t in texts], np.int64)[text]
-                arrays = [part["doc"].to_numpy()[text], version << 32 | start, count.astype(np.int32), anchor.view(np.int64), content.view(np.int64)]
-                yield pa.RecordBatch.from_arrays(list(map(pa.array, arrays)), names=["doc", "at", "windows", "anchor", "hash"])
-
-    runs = rows.mapInArrow(find, "doc long, at long, windows int, anchor long, hash long")
-    anchors = runs.groupBy("anchor").agg(F.count("*").alias("n"), F.min("hash").alias("low"), F.max("hash").alias("high"))
-    anchors = anchors.where("n > 1").select("anchor", (F.col("low") != F.col("high")).alias("varied"))
-    recurring = stored(runs.join(anchors, "anchor"), "repeats")
-    first = recurring.groupBy("anchor", "hash", "varied").agg(F.min(F.struct("doc", "at", "windows")).alias("f"))
-    first = stored(first.select("anchor", "hash", "varied", "f.*"), "repeats")
-    copies = recurring.join(first.drop("varied", "windows"), ["anchor", "hash", "doc", "at"], "left_anti")
+                doc = part["doc"].to_numpy()[text]
+                at = np.array([zlib.crc32(t) >> 1 for t in texts], np.int64)[text] << 32 | start
+                later = _later(content, doc, at)
+                # A known copy needs no comparison: any key will do, so that copies spread over all tasks.
+                anchor = np.where(later, mix(content + doc.view(np.uint64) * _STEP + at.view(np.uint64)), anchor)
+                arrays = [doc, at, count.astype(np.int32), anchor.view(np.int64), content.view(np.int64), later]
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, arrays)), names=["doc", "at", "windows", "anchor", "hash", "later"])
+
+    runs = rows.mapInArrow(find, "doc long, at long, windows int, anchor long, hash long, later boolean")
+    # Per anchor, runs in order of content: the first of each content stays, and is compared if there are others.
+    ordered = Window.partitionBy("anchor").orderBy("hash", "doc", "at")
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    marked = runs.select(
+        "*",
+        F.coalesce(F.lag("hash").over(ordered) == F.col("hash"), F.lit(False)).alias("again"),
+        ((F.lag("doc").over(ordered) == F.col("doc")) & (F.lag("at").over(ordered) == F.col("at"))).alias("same"),
+        (F.min("hash").over(whole) != F.max("hash").over(whole)).alias("varied"),
+    )
+    copy = F.col("later") | (F.col("again") & ~F.col("same"))
+    found = marked.select("doc", "at", "windows", "anchor", copy.alias("copy"), (~F.col("again") & F.col("varied")).alias("open"))
+    found = stored(found.where("copy or open").drop("open"), "repeats")
+    copies, first = found.where("copy"), found.where("not copy")
 
     version = F.shiftright("at", 32).alias("version")
     start = F.col("at").bitwiseAND((1 << 32) - 1).cast("int").alias("start")
-    wanted = first.where("varied").groupBy("doc", version).agg(F.collect_list(F.struct("anchor", start, "windows")).alias("runs"))
+    wanted = first.groupBy("doc", version).agg(F.collect_list(F.struct("anchor", start, "windows")).alias("runs"))
     located = rows.withColumn("version", _version("text")).join(wanted, ["doc", "version"]).dropDuplicates(["doc", "version"])
     run = located.select("doc", "version", "text", F.explode("runs").alias("r")).select(
         "r.anchor",

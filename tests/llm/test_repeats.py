@@ -49,3 +49,9 @@ def test_same_as_plain_scan(spark, documents_of):
 
 def test_empty_table(spark, documents_of):
     assert deduplicate_passages(spark, documents_of([])).count() == 0
+
+
+def test_only_short_texts(spark, documents_of):
+    rows = [(1, "short"), (2, "short"), (3, None), (4, "")]
+    got = sorted(map(tuple, deduplicate_passages(spark, documents_of(rows)).collect()), key=str)
+    assert got == _expected(rows)
