@@ -2,8 +2,7 @@
 
 All of them are built from Spark expressions (string functions and higher-order
 array functions), so they run inside the JVM and never call back into Python.
-Dictionary values are embedded as literals; callers load them with a size check
-(see ``affectlab.sources.dictionaries``).
+Dictionary values are embedded as literals (see ``affectlab.sources.dictionaries``).
 """
 
 from __future__ import annotations

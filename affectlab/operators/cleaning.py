@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from affectlab.functions import text as T
-from affectlab.operators import lookup
 from affectlab.sources.dictionaries import TextDictionaries
 
 
@@ -17,8 +16,6 @@ def with_clean(corpus: DataFrame, dictionaries: TextDictionaries, text_col: str
     punctuation-free text becomes a column of its own, so the tokeniser (which looks at
     its input several times) reuses it instead of deleting punctuation again.
     """
-    if not dictionaries.embedded:
-        return lookup.clean_by_join(corpus, dictionaries, text_col)
     stripped = corpus.withColumn("_stripped", T.strip_chars(text_col, dictionaries.punctuation))
     tokens = T.drop_words(T.drop_placeholders(T.tokenize("_stripped")), dictionaries.stop_words)
     tokens = T.expand_slang(tokens, dictionaries.slang)
@@ -40,14 +37,10 @@ def without_placeholders(corpus: DataFrame) -> DataFrame:
 
 
 def without_stop_words(corpus: DataFrame, dictionaries: TextDictionaries) -> DataFrame:
-    if not dictionaries.embedded:
-        return lookup.drop_stop_words_by_join(corpus, dictionaries)
     return corpus.select("msg_id", T.drop_words(T.tokenize("text"), dictionaries.stop_words).alias("tokens"))
 
 
 def with_slang_expanded(corpus: DataFrame, dictionaries: TextDictionaries) -> DataFrame:
-    if not dictionaries.embedded:
-        return lookup.expand_slang_by_join(corpus, dictionaries)
     return corpus.select("msg_id", T.expand_slang(T.tokenize("text"), dictionaries.slang).alias("tokens"))
 
 

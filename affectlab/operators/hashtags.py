@@ -76,10 +76,10 @@ def hashtag_pairs(hashtags: DataFrame, by: tuple[str, ...] = ("feeling",), min_m
     """
     # read by two branches below: computed once
     per_msg = materialize(hashtags.select("msg_id", *by, "hashtag").distinct())
-    frequent = (
-        per_msg.groupBy(*by, "hashtag").agg(F.count("*").alias("_n")).where(F.col("_n") >= min_messages)
-    )
-    kept = per_msg.join(frequent.select(*by, "hashtag"), [*by, "hashtag"], "left_semi")
+    counts = per_msg.groupBy(*by, "hashtag").agg(F.count("*").alias("_n"))
+    # stored, because adaptive execution splits a very common hashtag only in joins of plain tables
+    frequent = materialize(counts.where(F.col("_n") >= min_messages).select(*by, "hashtag"))
+    kept = per_msg.join(frequent, [*by, "hashtag"], "left_semi")
     a = kept.select("msg_id", *by, F.col("hashtag").alias("hashtag_a"))
     b = kept.select("msg_id", *[F.col(c).alias(f"_b_{c}") for c in by], F.col("hashtag").alias("hashtag_b"))
     cond = [a["msg_id"] == b["msg_id"], a["hashtag_a"] < b["hashtag_b"]] + [

@@ -41,7 +41,8 @@ def infer_word_emotions(word_rows: DataFrame, lemmas: DataFrame) -> DataFrame:
     ``messages`` the number of messages holding w. Per-message emotion counts are
     computed once and joined to the words, so no word pairs are formed.
     """
-    listed = lemmas.select(F.col("lemma").alias("word"), F.col("feeling").alias("lexicon_feeling")).distinct()
+    # stored, because adaptive execution splits a very common word only in joins of plain tables
+    listed = materialize(lemmas.select(F.col("lemma").alias("word"), F.col("feeling").alias("lexicon_feeling")).distinct())
     # read by two branches below: computed once
     word_rows = materialize(word_rows.select("msg_id", "word"))
     per_msg = (
@@ -52,7 +53,7 @@ def infer_word_emotions(word_rows: DataFrame, lemmas: DataFrame) -> DataFrame:
     unlisted = (
         word_rows.select("msg_id", "word")
         .distinct()
-        .join(listed.select("word").distinct(), "word", "left_anti")
+        .join(listed.select("word"), "word", "left_anti")
     )
     messages = unlisted.groupBy("word").agg(F.count("*").alias("messages"))
     co = unlisted.join(per_msg, "msg_id").groupBy("word", "lexicon_feeling").agg(

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from affectlab.functions.symbols import count_in_set
 from affectlab.functions.text import tokenize
-from affectlab.operators.lookup import symbol_counts_by_join
 from affectlab.sources.dictionaries import SYMBOL_COLUMNS, SymbolLists
 
 
@@ -23,8 +22,6 @@ def symbol_counts(
     A token counts at most once per list and may count in several lists. Null text
     gives null counts.
     """
-    if not symbols.embeddable(match):
-        return symbol_counts_by_join(corpus, symbols, match, columns, keep)
     sets = symbols.match_sets(match)
     # Tokens are computed once in their own projection and shared by all counts.
     tokenized = corpus.select(*keep, tokenize("text").alias("_tokens"))

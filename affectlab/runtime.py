@@ -62,6 +62,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def rename_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Move a finished folder to its final name, which must be free."""
+    fs, hsource = _fs_and_path(spark, source)
+    _, htarget = _fs_and_path(spark, target)
+    fs.mkdirs(htarget.getParent())
+    if fs.exists(htarget) or not fs.rename(hsource, htarget):
+        raise FileExistsError(f"cannot move {source} to {target}")
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the direct children of ``path`` (empty when it does not exist)."""
     fs, hpath = _fs_and_path(spark, path)

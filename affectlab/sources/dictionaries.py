@@ -1,12 +1,9 @@
-"""Cleaning dictionaries and symbol lists, loaded once per job with a size check.
-
-The dictionaries are small reference lists (punctuation, stop words, slang, emoticons,
-emoji). They are resolved in Spark (repeated slang keys keep the entry with the highest
-``entry_id``; a repeated emoji list keeps its last line), then collected with a hard
-bound so that they can be embedded in expressions as literal sets. Embedding turns each
-lookup into a hash-set test evaluated inside the executors. Lists over the bound are not
-shipped to every task: they stay tables, and the operators look tokens up with joins
-(see ``affectlab.operators.lookup``).
+"""Cleaning dictionaries and symbol lists, loaded once per job.
+
+The dictionaries are hand-kept reference lists of fixed size (punctuation, stop words, slang,
+emoticons, emoji); they do not grow with the messages. They are resolved in Spark (repeated slang
+keys keep the entry with the highest ``entry_id``; a repeated emoji list keeps its last line) and
+embedded in expressions as literal sets, so that each lookup is a hash-set test inside the executors.
 """
 
 from __future__ import annotations
@@ -21,36 +18,13 @@ from pyspark.sql import functions as F
 from affectlab.functions.symbols import all_substrings
 from affectlab.sources.emoji import EMOJI_CATEGORIES, emoji_dictionary
 
-# Largest number of dictionary entries that may be embedded as literals.
-MAX_LITERAL_ENTRIES = 200_000
-
-EMOTICON_KINDS = {"emoticon_pos": "emoticon_pos", "emoticon_neg": "emoticon_neg"}
-
 # Output columns of a symbol profile, in order.
 SYMBOL_COLUMNS = ("pos", "neg", "others", "additional", "emoticon_pos", "emoticon_neg")
 
 
-class DictionaryTooLarge(ValueError):
-    pass
-
-
-def _bounded_collect(df: DataFrame, what: str, bound: int = MAX_LITERAL_ENTRIES):
-    rows = df.limit(bound + 1).collect()
-    if len(rows) > bound:
-        raise DictionaryTooLarge(
-            f"{what} has more than {bound} entries; it is too large to embed in expressions"
-        )
-    return rows
-
-
 @dataclass(frozen=True)
 class TextDictionaries:
-    """Cleaning lists, verbatim (a trailing tab is part of an entry).
-
-    When the word lists are small enough they are held here and embedded in
-    expressions (``embedded``); otherwise ``table`` holds the resolved dictionary rows
-    (kind, entry, replacement) and the operators look words up with joins instead.
-    """
+    """Cleaning lists, verbatim (a trailing tab is part of an entry)."""
 
     punctuation: tuple[str, ...] = ()
     stop_words: tuple[str, ...] = ()
@@ -58,8 +32,6 @@ class TextDictionaries:
     emoticon_pos: tuple[str, ...] = ()
     emoticon_neg: tuple[str, ...] = ()
     negation: tuple[str, ...] = ()
-    embedded: bool = True
-    table: DataFrame | None = field(default=None, compare=False)
 
 
 def resolve_text_dictionaries(text_dictionaries: DataFrame) -> DataFrame:
@@ -74,21 +46,9 @@ def resolve_text_dictionaries(text_dictionaries: DataFrame) -> DataFrame:
     )
 
 
-def load_text_dictionaries(text_dictionaries: DataFrame, bound: int = MAX_LITERAL_ENTRIES) -> TextDictionaries:
-    """Resolve the dictionaries; embed them when they have at most ``bound`` entries.
-
-    Larger dictionaries stay a table and are used through joins; only the punctuation
-    characters (deleted with one ``translate``) must always fit the bound.
-    """
-    resolved = resolve_text_dictionaries(text_dictionaries)
-    rows = resolved.limit(bound + 1).collect()
-    if len(rows) > bound:
-        punct = _bounded_collect(resolved.where(F.col("kind") == "punctuation"), "punctuation", bound)
-        return TextDictionaries(
-            punctuation=tuple(r["entry"] for r in sorted(punct, key=lambda r: r["entry_id"])),
-            embedded=False,
-            table=resolved,
-        )
+def load_text_dictionaries(text_dictionaries: DataFrame) -> TextDictionaries:
+    """Resolve the dictionaries and bring them to the session, ready to be embedded."""
+    rows = resolve_text_dictionaries(text_dictionaries).collect()
     by_kind: dict[str, list] = {}
     for r in sorted(rows, key=lambda r: r["entry_id"]):
         by_kind.setdefault(r["kind"], []).append(r)
@@ -104,22 +64,14 @@ def load_text_dictionaries(text_dictionaries: DataFrame, bound: int = MAX_LITERA
         emoticon_pos=entries("emoticon_pos"),
         emoticon_neg=entries("emoticon_neg"),
         negation=entries("negation"),
-        table=resolved,
     )
 
 
 @dataclass(frozen=True)
 class SymbolLists:
-    """The six symbol lists of a symbol profile, keyed by output column.
-
-    ``table`` holds the same lists as rows (column, symbol). ``bound`` caps the number
-    of tokens a match rule may embed in expressions; beyond it the profile is counted
-    with a join against the table.
-    """
+    """The six symbol lists of a symbol profile, keyed by output column."""
 
     lists: Mapping[str, tuple[str, ...]]
-    table: DataFrame | None = field(default=None, compare=False)
-    bound: int = MAX_LITERAL_ENTRIES
 
     def match_sets(self, match: str = "substring") -> dict[str, frozenset[str]]:
         """Tokens that count for each list under the given match rule."""
@@ -134,42 +86,14 @@ class SymbolLists:
                 out[col] = frozenset(e for e in entries if e)
         return out
 
-    def embeddable(self, match: str = "substring") -> bool:
-        if self.lists is None:
-            return False
-        if match == "exact":
-            return sum(len(v) for v in self.lists.values()) <= self.bound
-        # a list of n entries of length <= L has at most n * L * (L + 1) / 2 + 1 substrings
-        est = sum(len(e) * (len(e) + 1) // 2 for v in self.lists.values() for e in v)
-        return est <= self.bound
-
-
-def symbol_table(emoji_list_lines: DataFrame, dictionaries: TextDictionaries) -> DataFrame:
-    """(column, symbol) rows of the six lists."""
-    mapping = F.create_map(*[x for k, v in EMOJI_CATEGORIES.items() for x in (F.lit(k), F.lit(v))])
-    emoji = emoji_dictionary(emoji_list_lines).select(mapping[F.col("category")].alias("column"), "symbol")
-    spark = emoji_list_lines.sparkSession
-    if dictionaries.table is not None:
-        emoticons = dictionaries.table.where(F.col("kind").isin(list(EMOTICON_KINDS))).select(
-            F.col("kind").alias("column"), F.col("entry").alias("symbol")
-        )
-    else:
-        emoticons = spark.createDataFrame(
-            [("emoticon_pos", e) for e in dictionaries.emoticon_pos] + [("emoticon_neg", e) for e in dictionaries.emoticon_neg],
-            "column string, symbol string",
-        )
-    return emoji.unionByName(emoticons)
-
-
-def load_symbol_lists(
-    emoji_list_lines: DataFrame, dictionaries: TextDictionaries, bound: int = MAX_LITERAL_ENTRIES
-) -> SymbolLists:
-    table = symbol_table(emoji_list_lines, dictionaries)
-    rows = table.limit(bound + 1).collect()
-    if len(rows) > bound:
-        return SymbolLists(None, table, bound)
+
+def load_symbol_lists(emoji_list_lines: DataFrame, dictionaries: TextDictionaries) -> SymbolLists:
+    """The emoji lists by category, and the emoticons of the cleaning dictionaries."""
     lists: dict[str, list[str]] = {c: [] for c in SYMBOL_COLUMNS}
-    for r in rows:
-        if r["column"] in lists:
-            lists[r["column"]].append(r["symbol"])
-    return SymbolLists(MappingProxyType({k: tuple(v) for k, v in lists.items()}), table, bound)
+    for r in emoji_dictionary(emoji_list_lines).select("category", "symbol").collect():
+        column = EMOJI_CATEGORIES.get(r["category"])
+        if column in lists:
+            lists[column].append(r["symbol"])
+    lists["emoticon_pos"] += dictionaries.emoticon_pos
+    lists["emoticon_neg"] += dictionaries.emoticon_neg
+    return SymbolLists(MappingProxyType({k: tuple(v) for k, v in lists.items()}))

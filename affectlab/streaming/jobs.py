@@ -7,17 +7,19 @@ exactly once:
 
 * append-only results go to Spark's file sink, whose commit log makes each micro-batch
   visible once, even when a batch is replayed after a failure;
-* results that change over time (running counts) are written per micro-batch into
-  ``<table>/batch=<id>``; a batch folder that already committed is never written again,
-  and readers take, per key, the row of the latest batch.
+* results derived per micro-batch are written to a folder of their own for each attempt and
+  then renamed to ``<table>/batch=<id>``. The rename is the commit: an interrupted attempt
+  stays invisible, and a batch that is already there is never written again. The table
+  folder must be on a file system that renames folders in one step.
 
-Each message counts once: ``dropDuplicates`` on ``msg_id`` keeps the seen ids in the
+Each message counts once: an aggregate keyed by ``msg_id`` keeps its earliest delivery in the
 state store (checkpointed with the query), so a copy delivered in a later batch or
-after a restart is dropped.
+after a restart is recognised.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from contextlib import contextmanager
 
@@ -29,7 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 from affectlab.functions.names import file_name_of, has_label
 from affectlab.operators.hashtags import count_hashtags, extract_hashtags, top_k
 from affectlab.operators.symbols import symbol_counts
-from affectlab.runtime import list_children, path_exists
+from affectlab.runtime import list_children, path_exists, rename_folder
 from affectlab.sources.dictionaries import SymbolLists, TextDictionaries
 from affectlab.sources.messages import CORPUS_COLUMNS, message_rejects, with_label
 
@@ -61,7 +63,6 @@ LATE_AFTER = "24 hours"
 LATE_AFTER_SECONDS = 24 * 3600
 
 HOUR_MICROS = 3_600_000_000
-QUARTER_HOUR_MICROS = 900_000_000
 
 
 def read_message_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -100,19 +101,19 @@ def batch_folder_writer(table_dir: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function writing each micro-batch to ``<table>/batch=<id>`` once."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        target = f"{table_dir}/batch={batch_id:012d}"
-        if path_exists(batch.sparkSession, f"{target}/_SUCCESS"):
+        name = f"batch={batch_id:012d}"
+        if path_exists(batch.sparkSession, f"{table_dir}/{name}"):
             return
-        batch.write.mode("append").parquet(target)
+        attempt = f"{table_dir}-attempts/{name}-{uuid.uuid4().hex[:10]}"
+        batch.write.parquet(attempt)
+        rename_folder(batch.sparkSession, attempt, f"{table_dir}/{name}")
 
     return write
 
 
 def read_batch_folders(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
     """All committed micro-batch folders of a table, with their ``batch`` number."""
-    done = [
-        n for n in list_children(spark, table_dir) if n.startswith("batch=") and path_exists(spark, f"{table_dir}/{n}/_SUCCESS")
-    ]
+    done = [n for n in list_children(spark, table_dir) if n.startswith("batch=")]
     if not done:
         return spark.createDataFrame([], T.StructType(list(schema.fields) + [T.StructField("batch", T.LongType())]))
     paths = [f"{table_dir}/{n}" for n in done]
@@ -120,12 +121,6 @@ def read_batch_folders(spark: SparkSession, table_dir: str, schema: T.StructType
     return rows.withColumn("batch", F.regexp_extract(F.col("_metadata.file_path"), r"batch=(\d+)", 1).cast("long"))
 
 
-def latest_per_key(updates: DataFrame, keys: tuple[str, ...], values: tuple[str, ...]) -> DataFrame:
-    """Per key, the values written by the latest micro-batch."""
-    latest = updates.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
-
-
 def labelled_stream(lines: DataFrame) -> DataFrame:
     return with_label(lines.where(has_label(file_name_of("path"))))
 
@@ -294,31 +289,29 @@ def _stage_first_deliveries(spark: SparkSession, source: str, work: str, max_fil
     run_first_deliveries(spark, source, work, outputs, "first_deliveries", max_files)
 
 
-def _window_cutoff(emitted: DataFrame, step_micros: int):
-    """Start of the first window the stream has not emitted yet (None: nothing emitted).
+def with_event_time(messages: DataFrame) -> DataFrame:
+    """Adds ``event_at``: the posting time, or the arrival if the posting time lies after it.
 
-    Computed on epoch microseconds, so the session time zone plays no part.
+    Watermarks follow this time, so a posting time in the future cannot close windows early.
     """
-    row = emitted.agg(F.max(F.unix_micros("window_start")).alias("m")).collect()[0]
-    if row["m"] is None:
-        return None
-    return F.timestamp_micros(F.lit(int(row["m"]) + step_micros))
+    return messages.withColumn("event_at", F.least("posted_at", "ingested_at"))
+
 
+def window_counts(rows: DataFrame, by: tuple[str, ...], every: str = "1 hour") -> DataFrame:
+    """(event_hour, window_start, *by, n): rows per one-hour posting window, in parts by event hour."""
+    placed = rows.select("event_at", *by, F.window("posted_at", "1 hour", every)["start"].alias("window_start"))
+    parts = placed.groupBy(F.window("event_at", "1 hour"), "window_start", *by).agg(F.count("*").alias("n"))
+    return parts.select(F.col("window.start").alias("event_hour"), "window_start", *by, "n")
 
-def _open_windows(corpus: DataFrame, cutoff, compute: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Results of the windows starting at or after ``cutoff``, computed from the corpus.
 
-    The stream emits a window once the watermark has passed its end; when the input is
-    complete, the windows still open are computed here from the same stored rows (a
-    message only falls in windows that start at or before its posting time).
+def _unfinished(corpus: DataFrame, emitted: DataFrame) -> DataFrame:
+    """The messages of event hours after the last one that the stream has emitted.
+
+    Computed on epoch microseconds, so the session time zone plays no part.
     """
-    rows = on_time(corpus)
-    if cutoff is not None:
-        rows = rows.where(F.col("posted_at") >= cutoff)
-    out = compute(rows)
-    if cutoff is not None:
-        out = out.where(F.col("window_start") >= cutoff)
-    return out
+    last = emitted.agg(F.max(F.unix_micros("event_hour")).alias("m")).collect()[0]["m"]
+    rows = with_event_time(on_time(corpus))
+    return rows if last is None else rows.where(F.unix_micros("event_at") >= last + HOUR_MICROS)
 
 
 def _windowed(
@@ -326,70 +319,43 @@ def _windowed(
     source: str,
     work: str,
     name: str,
-    compute: Callable[[DataFrame], DataFrame],
-    step_micros: int,
+    by: tuple[str, ...],
     max_files: int | None,
-    rank: Callable[[DataFrame], DataFrame] | None = None,
+    derive: Callable[[DataFrame], DataFrame] = lambda messages: messages,
+    every: str = "1 hour",
 ) -> DataFrame:
-    """Posting-time windows over the first deliveries, emitted once they are final.
+    """(window_start, *by, n): counts of derived rows per posting-time window over the first deliveries.
 
-    The watermark trails the largest posting time by the lateness bound: a message
-    that arrives within the bound is never behind it, so a window is emitted (append
-    mode) only when no more on-time messages can fall in it.
+    The stream counts each event hour by itself and emits it once it is final: the watermark
+    trails the largest event time by the lateness bound, and a message that arrives within the
+    bound is never behind it. Hours still open when the input ends are counted from the stored
+    deliveries. A window's count is the sum of its parts.
     """
     _stage_first_deliveries(spark, source, work, max_files)
-    firsts = on_time(read_corpus_stream(spark, work)).withWatermark("posted_at", LATE_AFTER)
-    windows = compute(firsts)
-    if rank is None:
-        writer = windows.writeStream.outputMode("append").format("parquet").option("path", f"{work}/{name}")
-        run_until_caught_up(writer, f"{work}/checkpoints/{name}")
-        emitted = spark.read.parquet(f"{work}/{name}")
-        finish = compute
-    else:
-        sink = batch_folder_writer(f"{work}/{name}")
-        writer = windows.writeStream.outputMode("append").foreachBatch(lambda df, i: sink(rank(df), i))
-        run_until_caught_up(writer, f"{work}/checkpoints/{name}")
-        schema = rank(compute(spark.createDataFrame([], CORPUS_SCHEMA))).schema
-        emitted = read_batch_folders(spark, f"{work}/{name}", schema).drop("batch")
-
-        def finish(rows: DataFrame) -> DataFrame:
-            return rank(compute(rows))
-
-    rest = _open_windows(read_corpus(spark, work), _window_cutoff(emitted, step_micros), finish)
-    return emitted.unionByName(rest)
+    firsts = with_event_time(on_time(read_corpus_stream(spark, work))).withWatermark("event_at", LATE_AFTER)
+    parts = window_counts(derive(firsts), by, every)
+    writer = parts.writeStream.outputMode("append").format("parquet").option("path", f"{work}/{name}")
+    run_until_caught_up(writer, f"{work}/checkpoints/{name}")
+    emitted = spark.read.schema(parts.schema).parquet(f"{work}/{name}")
+    rest = window_counts(derive(_unfinished(read_corpus(spark, work), emitted)), by, every)
+    return emitted.unionByName(rest).groupBy("window_start", *by).agg(F.sum("n").alias("n"))
 
 
-def hourly_hashtags(first: DataFrame, dicts: TextDictionaries) -> DataFrame:
-    tags = extract_hashtags(first, dicts, keep=("posted_at",))
-    counted = tags.groupBy(F.window("posted_at", "1 hour"), "feeling", "hashtag").agg(F.count("*").alias("count"))
-    return counted.select(F.col("window.start").alias("window_start"), "feeling", "hashtag", "count")
+def _hashtags(dicts: TextDictionaries) -> Callable[[DataFrame], DataFrame]:
+    return lambda messages: extract_hashtags(messages, dicts, keep=("posted_at", "event_at"))
 
 
 def run_hourly_hashtags(spark: SparkSession, source: str, work: str, dicts: TextDictionaries, max_files: int | None = 1) -> DataFrame:
     """Hashtag counts per feeling in hourly posting-time windows; late messages go to
     ``<work>/late``."""
-    return _windowed(spark, source, work, "hourly_hashtags", lambda d: hourly_hashtags(d, dicts), HOUR_MICROS, max_files)
-
-
-def sliding_volume(first: DataFrame) -> DataFrame:
-    counted = first.groupBy(F.window("posted_at", "1 hour", "15 minutes"), "feeling").agg(F.count("*").alias("messages"))
-    return counted.select(F.col("window.start").alias("window_start"), "feeling", "messages")
+    counts = _windowed(spark, source, work, "hourly_hashtags", ("feeling", "hashtag"), max_files, _hashtags(dicts))
+    return counts.withColumnRenamed("n", "count")
 
 
 def run_sliding_volume(spark: SparkSession, source: str, work: str, max_files: int | None = 1) -> DataFrame:
     """Messages per feeling in one-hour windows sliding every 15 minutes (posting time)."""
-    return _windowed(spark, source, work, "sliding_volume", sliding_volume, QUARTER_HOUR_MICROS, max_files)
-
-
-def hourly_hashtag_totals(first: DataFrame, dicts: TextDictionaries) -> DataFrame:
-    tags = extract_hashtags(first, dicts, keep=("posted_at",))
-    counted = tags.groupBy(F.window("posted_at", "1 hour"), "hashtag").agg(F.count("*").alias("count"))
-    return counted.select(F.col("window.start").alias("window_start"), "hashtag", "count")
-
-
-def top_per_window(counts: DataFrame, k: int) -> DataFrame:
-    """Ranks 1..k of each window (count descending, hashtag ascending), in two stages."""
-    return top_k(counts, k, by="window_start", item="hashtag")
+    counts = _windowed(spark, source, work, "sliding_volume", ("feeling",), max_files, every="15 minutes")
+    return counts.withColumnRenamed("n", "messages")
 
 
 def run_trending_hashtags(
@@ -397,15 +363,7 @@ def run_trending_hashtags(
 ) -> DataFrame:
     """The k most used hashtags of each posting hour, across feelings.
 
-    Windows reach ``foreachBatch`` only once final, so ranking each batch is exact.
+    Ranks go by count descending, then hashtag ascending.
     """
-    return _windowed(
-        spark,
-        source,
-        work,
-        "trending",
-        lambda d: hourly_hashtag_totals(d, dicts),
-        HOUR_MICROS,
-        max_files,
-        rank=lambda counts: top_per_window(counts, k),
-    )
+    counts = _windowed(spark, source, work, "trending", ("hashtag",), max_files, _hashtags(dicts))
+    return top_k(counts.withColumnRenamed("n", "count"), k, by="window_start", item="hashtag")

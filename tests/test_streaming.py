@@ -87,3 +87,53 @@ def test_streaming_trending_hashtags(spark, odd, arrivals):
     out, _ = _run_in_two_sittings(spark, odd, bounds, lambda src, w: jobs.run_trending_hashtags(spark, src, w, dicts))
     assert_same_bag(out, odd, WS.TRENDING_HASHTAGS)
     assert bag(out.select("window_start", "rank").collect()) == bag(out.select("window_start", "rank").distinct().collect())
+
+
+def _lines(spark, rows):
+    """Made-up message lines: (msg_id, minute posted, minute ingested) after a fixed midnight."""
+    at = lambda minute: f"timestamp_seconds(1704067200 + 60 * {minute})"
+    parts = [
+        f"select {i}L msg_id, 'made/up_file_joy.txt' path, {i}L line_no, 'hi #a' text, {at(p)} posted_at, {at(g)} ingested_at"
+        for i, p, g in rows
+    ]
+    return spark.sql(" union all ".join(parts)).coalesce(1)
+
+
+def test_future_posting_time_loses_no_later_message(spark):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    day = 24 * 60
+    sittings = [
+        [(1, 10, 11), (2, 40 * day, 12)],  # the second claims a posting time weeks ahead
+        [(3, 70, 80), (4, 20, 81)],
+        [(5, 75, 3 * 60), (6, 5, 3 * 60)],
+        [(7, 3 * day, 3 * day + 1)],
+        [(8, 3 * day + 4, 3 * day + 9)],
+    ]
+    for i, rows in enumerate(sittings):
+        _lines(spark, rows).write.parquet(f"{work}/landing/slice={i}")
+        out = jobs.run_sliding_volume(spark, f"{work}/landing/*", work)
+    seen = [p for rows in sittings for _, p, _ in rows]
+    want = {}
+    for minute in seen:
+        for start in range(minute // 15 * 15 - 45, minute // 15 * 15 + 1, 15):
+            want[start] = want.get(start, 0) + 1
+    got = out.select((F.unix_micros("window_start") / 60_000_000 - 1704067200 / 60).cast("int"), "messages").collect()
+    assert {r[0]: r[1] for r in got} == want and len(got) == len(want)
+
+
+def test_interrupted_batch_write_counts_once(spark, monkeypatch):
+    table = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/counts"
+    rows = spark.createDataFrame([("JOY", "#a", 1)], jobs.HASHTAG_COUNT_SCHEMA)
+    write = jobs.batch_folder_writer(table)
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as m:
+        m.setattr(jobs, "rename_folder", stop)
+        with pytest.raises(KeyboardInterrupt):
+            write(rows, 0)
+    assert jobs.read_batch_folders(spark, table, jobs.HASHTAG_COUNT_SCHEMA).count() == 0
+    write(rows, 0)
+    write(rows, 0)
+    assert [r["count"] for r in jobs.summed_counts(spark, table).collect()] == [1]
