@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from affectlab.functions.names import resource_name
 from affectlab.functions.text import tokenize
-from affectlab.runtime import collect_bounded
+from affectlab.runtime import collect_bounded, materialize
 
 LEXICON_COLUMNS = ("feeling", "lemma", "lexical_resource", "kind", "value", "percentage", "total")
 
@@ -153,7 +153,8 @@ def consolidate(with_share: DataFrame, scores: DataFrame, distinct_scores: bool
 
 def build_lexicon(scanned_lines: DataFrame, scores: DataFrame, distinct_scores: bool = False) -> DataFrame:
     """Scanned word-list lines and parsed scores to the consolidated lexicon."""
-    counts = lexicon_counts(single_words(lexicon_tokens(scanned_lines)))
+    # read by the totals and by both kinds of rows: the word lists are scanned once
+    counts = materialize(lexicon_counts(single_words(lexicon_tokens(scanned_lines))))
     return consolidate(lexicon_with_share(counts), scores, distinct_scores)
 
 

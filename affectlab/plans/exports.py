@@ -118,6 +118,9 @@ def embedded_derby(run_dir: str) -> tuple[str, dict[str, str]]:
     return f"jdbc:derby:{run_dir}/derby;create=true", {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
 
 
+# Connections open to the database at once.
+CONNECTIONS = 10
+
 DEFAULT_RELATION_TABLES = {"feeling": "LEXICON_FEELING", "lemma": "LEXICON_LEMMA", "resource": "LEXICON_RESOURCE"}
 
 
@@ -127,8 +130,8 @@ def write_relational(
     """Append the three relations of ``lexicon`` to three tables; returns rows written."""
     written = []
     for name, (project, _keys) in shapes.RELATIONS.items():
-        relation = project(lexicon)
-        jdbc.append_jdbc(relation, url, tables[name], properties)
+        relation = materialize(project(lexicon))
+        jdbc.append_jdbc(relation, url, tables[name], properties, partitions=CONNECTIONS)
         written.append((name, relation.count()))
     return written
 

@@ -64,3 +64,7 @@ def test_unused_message_columns_are_not_read(spark, sf0001):
 def test_feeling_table_needs_no_scores(spark, sf0001):
     for job in (lexicon.feeling_table, lexicon.lemma_table):
         assert "score_lines" not in _plan(job(spark, sf0001))
+
+
+def test_lexicon_scans_the_word_lists_once(spark, sf0001):
+    assert "word_list_lines" not in _plan(lexicon.build_lexicon(spark, sf0001))  # all parts read the stored counts
