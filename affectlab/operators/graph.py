@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from affectlab.runtime import collect_bounded, ensure_checkpoint_dir, materialize
+from affectlab.runtime import ensure_checkpoint_dir, materialize
 
 
 def _canonical(edges: DataFrame) -> DataFrame:
@@ -78,7 +78,7 @@ def propagate_scores(
     holding v, (sum of values in m) - value(v); the weight total equals the sum of
     (|m| - 1). Both are per-message aggregates, so word pairs are never formed.
 
-    The score resources are a short list (checked), so each round carries one column per
+    The score resources are few (one per score file), so each round carries one column per
     resource rather than one row per (word, resource): every incidence row is joined
     and summed once per round, in generated code.
 
@@ -88,9 +88,7 @@ def propagate_scores(
     ensure_checkpoint_dir(spark)
     # stored once and not laid out by word, so that joins can split the rows of a very common word
     inc = materialize(incidence.select("msg_id", "word").distinct())
-    resources = sorted(
-        r[0] for r in collect_bounded(seeds.select("lexical_resource").distinct(), "score resources")
-    )
+    resources = sorted(r[0] for r in seeds.select("lexical_resource").distinct().collect())
     cols = [f"v{i}" for i in range(len(resources))]
     seeded = seeds.groupBy("word").agg(
         *[

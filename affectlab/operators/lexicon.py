@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from affectlab.functions.names import resource_name
 from affectlab.functions.text import tokenize
-from affectlab.runtime import collect_bounded, materialize
+from affectlab.runtime import materialize
 
 LEXICON_COLUMNS = ("feeling", "lemma", "lexical_resource", "kind", "value", "percentage", "total")
 
@@ -188,14 +188,13 @@ def lexicon_overlap(counts: DataFrame) -> DataFrame:
         .groupBy("feeling_a", "feeling_b")
         .agg(F.count("*").alias("shared"))
     )
-    # Emotion pairs (zero overlaps included): the emotions are a short list (checked),
-    # and each emotion is paired with the literal list of the emotions after it.
-    names = sorted(r[0] for r in collect_bounded(sizes.select("feeling"), "lexicon feelings"))
-    later = F.array(*[F.lit(n) for n in names]).cast("array<string>")
-    a = sizes.select(F.col("feeling").alias("feeling_a"), F.col("size").alias("size_a"))
+    # Emotion pairs (zero overlaps included): the names of the emotions are one array, a
+    # scalar subquery, and each emotion is paired with those after it.
+    names = counts.select(F.collect_set("feeling")).scalar()
+    a = sizes.select(F.col("feeling").alias("feeling_a"), F.col("size").alias("size_a")).withColumn("names", names)
     b = sizes.select(F.col("feeling").alias("feeling_b"), F.col("size").alias("size_b"))
     pairs = (
-        a.select("feeling_a", "size_a", F.explode(F.filter(later, lambda x: x > F.col("feeling_a"))).alias("feeling_b"))
+        a.select("feeling_a", "size_a", F.explode(F.filter("names", lambda x: x > F.col("feeling_a"))).alias("feeling_b"))
         .join(b, "feeling_b")
         .select("feeling_a", "size_a", "feeling_b", "size_b")
     )

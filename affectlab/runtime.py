@@ -112,18 +112,6 @@ def read_text_file(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-# Largest number of rows a job may bring to the driver to embed as literals.
-MAX_COLLECT_ROWS = 200_000
-
-
-def collect_bounded(df, what: str, bound: int = MAX_COLLECT_ROWS):
-    """Collect a small table, refusing it when it has more than ``bound`` rows."""
-    rows = df.limit(bound + 1).collect()
-    if len(rows) > bound:
-        raise ValueError(f"{what} has more than {bound} rows; too large to embed in expressions")
-    return rows
-
-
 def materialize(df):
     """Compute ``df`` once and cut its lineage (reliable checkpoint in the shared folder).
 

@@ -1,9 +1,7 @@
-"""Session helpers: shared folder, fresh run folders, bounded collects, folder claims."""
+"""Session helpers: shared folder, fresh run folders, folder claims."""
 
 import tempfile
 
-import pytest
-
 from affectlab import runtime
 
 
@@ -13,13 +11,6 @@ def test_run_folders_are_fresh_and_below_the_shared_folder(spark):
     assert a != b and a.startswith(root) and b.startswith(root)
 
 
-def test_collect_bounded_refuses_large_tables(spark):
-    df = spark.range(10)
-    assert len(runtime.collect_bounded(df, "ten", bound=10)) == 10
-    with pytest.raises(ValueError):
-        runtime.collect_bounded(df, "ten", bound=9)
-
-
 def test_only_folders_made_in_this_run_may_be_replaced(spark):
     existing = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     fresh = existing + "/new"
