@@ -3,7 +3,7 @@
 The probability of a word is that of its class times that of the word in its class. Classes are the
 most frequent words, one each, and groups of other words with similar endings that follow the same
 frequent words. A softmax over the classes has hashed features of the words before: the last one, the
-last two, and the one before the last, which skips a word. Within a class only the word's own frequency counts, for which the
+last two, and two that skip words. Within a class only the word's own frequency counts, for which the
 maximum-entropy solution is known: its smoothed share of the class.
 
 Training tasks make gradient steps over their documents, and their weights are averaged. Word counts
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from affectlab.llm.columns import documents, stored
 from affectlab.llm.words import mix, split_words, text_slices
 
-FREQUENT, SINGLE, GROUPS = 4096, 31, 16
+FREQUENT, SINGLE, GROUPS = 4096, 63, 16
 CLASSES = 1 + SINGLE + GROUPS  # the end of a text, frequent words, groups
 SHAPE_BITS, ROW_BITS, BATCH = 12, 14, 2048
 SMOOTHING = 0.1
@@ -71,19 +71,26 @@ class Tokens:
         history = np.ones(n, np.uint64)
         history[at] = self.hashes
         place = np.arange(n) - (words.first[:-1] + np.arange(len(texts)))[self.text]
-        back = [np.where(place >= k, np.concatenate((np.zeros(k, np.uint64), history[: n - k]))[:n], np.uint64(2)) for k in (1, 2)]
-        parts = (back[0], back[0] + mix(back[1]), mix(back[1]) + np.uint64(3))
+        back = [np.where(place >= k, np.concatenate((np.zeros(k, np.uint64), history[: n - k]))[:n], np.uint64(2)) for k in (1, 2, 3)]
+        parts = (back[0], back[0] + mix(back[1]), mix(back[1]) + np.uint64(3), mix(back[2]) + np.uint64(4))
         self.rows = np.stack([mix(p * _K + np.uint64(i)) >> np.uint64(64 - ROW_BITS) for i, p in enumerate(parts)], 1).astype(np.int64)
 
 
-def _class_log_odds(weights: np.ndarray, bias: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Log-probability of every class for each row of features."""
-    z = weights[rows[:, 0]]
+def _odds(weights: np.ndarray, bias: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Logarithm of every class's odds for each row of features; the largest is 0."""
+    z = weights.take(rows[:, 0], axis=0)
     for k in range(1, rows.shape[1]):
-        z += weights[rows[:, k]]
+        z += weights.take(rows[:, k], axis=0)
     z += bias
     z -= z.max(axis=1, keepdims=True)
-    return z - np.log(np.exp(z).sum(axis=1, keepdims=True))
+    return z
+
+
+def _log_probability(weights: np.ndarray, bias: np.ndarray, rows: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """Log-probability of one class for each row of features."""
+    z = _odds(weights, bias, rows)
+    own = z[np.arange(len(classes)), classes]
+    return own - np.log(np.exp(z, out=z).sum(axis=1))
 
 
 def _training(ids: pa.Array) -> np.ndarray:
@@ -208,15 +215,40 @@ def train(rows: DataFrame, lexicon: Lexicon, bias: np.ndarray, passes: int = 1)
 
 def _step(weights: np.ndarray, used: np.ndarray, bias: np.ndarray, rows: np.ndarray, classes: np.ndarray) -> None:
     """One gradient step; rows used often move less."""
-    slope = -np.exp(_class_log_odds(weights, bias, rows))
+    slope = _odds(weights, bias, rows)
+    np.exp(slope, out=slope)
+    slope /= -slope.sum(axis=1, keepdims=True)
     slope[np.arange(len(classes)), classes] += 1
+    row, count, total = _row_sums(rows, slope)
+    used[row] += count
+    total *= (0.35 / np.sqrt(used[row] * count))[:, None].astype(np.float32)
+    weights[row] += total
+
+
+def _row_sums(rows: np.ndarray, slope: np.ndarray, often: int = 20) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct feature rows, how often each occurs, and the sum of ``slope`` over its occurrences.
+
+    Rows with more than ``often`` occurrences are summed by one matrix product, the others by whole
+    columns of first, second and further occurrences.
+    """
     flat = rows.reshape(-1)
     order = np.argsort(flat, kind="stable")
     first = np.flatnonzero(np.append(True, np.diff(flat[order]) > 0))
-    row, count = flat[order[first]], np.diff(np.append(first, len(flat)))
-    total = np.add.reduceat(slope[order // rows.shape[1]], first, axis=0)
-    used[row] += count
-    weights[row] += (0.35 / np.sqrt(used[row] * count))[:, None].astype(np.float32) * total
+    count = np.diff(np.append(first, len(flat)))
+    token = order // rows.shape[1]
+    falling = np.argsort(-count, kind="stable")
+    first, count = first[falling], count[falling]
+    more = np.searchsorted(-count, -np.arange(often + 1))  # rows with more than 0, 1, ... occurrences
+    hot = more[often]
+    total = np.empty((len(first), slope.shape[1]), slope.dtype)
+    total[hot:] = slope.take(token[first[hot:]], axis=0)
+    for k in range(1, often):
+        total[hot : more[k]] += slope.take(token[first[hot : more[k]] + k], axis=0)
+    if hot:
+        at = np.repeat(first[:hot] - np.cumsum(count[:hot]) + count[:hot], count[:hot]) + np.arange(count[:hot].sum())
+        times = np.bincount(np.repeat(np.arange(hot), count[:hot]) * len(slope) + token[at], minlength=hot * len(slope))
+        total[:hot] = times.reshape(hot, -1).astype(slope.dtype) @ slope
+    return flat[order[first]], count, total
 
 
 def score_texts(df: DataFrame, key: str = "doc_id", column: str = "text") -> DataFrame:
@@ -246,7 +278,7 @@ def score_texts(df: DataFrame, key: str = "doc_id", column: str = "text") -> Dat
                 chosen = np.empty(len(tokens.classes))
                 for k in range(0, len(chosen), BATCH):
                     own = tokens.classes[k : k + BATCH]
-                    chosen[k : k + BATCH] = _class_log_odds(weights, bias, tokens.rows[k : k + BATCH])[np.arange(len(own)), own]
+                    chosen[k : k + BATCH] = _log_probability(weights, bias, tokens.rows[k : k + BATCH], own)
                 tally = np.zeros((len(texts), CLASSES + 3))
                 tally[:, :CLASSES] = np.bincount(tokens.text * CLASSES + tokens.classes, minlength=len(texts) * CLASSES).reshape(-1, CLASSES)
                 tally[:, CLASSES] = np.bincount(tokens.text, chosen, len(texts)) / np.log(10)

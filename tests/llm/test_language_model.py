@@ -34,3 +34,17 @@ def test_scores(spark, documents_of, monkeypatch):
     held = [r for r in out if r.held_out]
     assert sum(r.score for r in held) > sum(r.base_score for r in held) + 0.1 * sum(r.n_tokens for r in held)
     assert score_documents(spark, documents_of([])).count() == 0
+
+
+def test_word_three_back_predicts_frequent_words(spark, documents_of):
+    """Made-up texts of 60 equally frequent words, each settled by the one three places before it."""
+    rng = random.Random(4)
+    rows = []
+    for i in range(400):
+        words = [rng.randrange(60) for _ in range(3)]
+        while len(words) < 900:
+            words.append((words[-3] * 7 + 1) % 60)
+        rows.append((i, " ".join(f"w{w}" for w in words)))
+    held = [r for r in score_documents(spark, documents_of(rows)).collect() if r.held_out]
+    gain = sum(r.score - r.base_score for r in held) / sum(r.n_tokens for r in held)
+    assert gain > 0.9, gain
