@@ -4,6 +4,10 @@ Every 100-byte window of every text belongs to the 40-byte string inside it with
 its anchor. Equal windows have equal anchors, so a window can only recur if its anchor does. Runs of
 windows around recurring anchors are compared: whole runs by hash, and runs that differ somewhere by
 suffix sorting, shard by shard, where neighbours that share 100 bytes or more are repeats.
+
+An anchor in very many different surroundings would make a shard that no task can hold. Its runs are
+cut into stretches of windows that all have some longer string in common, which takes the anchor's
+place; equal windows still meet. What is still crowded is cut again, in the end into single windows.
 """
 
 from __future__ import annotations
@@ -22,11 +26,22 @@ from affectlab.llm.words import hash_ranges, mix, text_slices
 
 WINDOW, GRAM = 100, 40
 BLOCK = 1 << 20
-# Text sorted at once; an anchor whose own runs are larger makes a larger shard, kept in files.
+# Text sorted at once, in memory; a shard is larger by the runs of one anchor at most.
 SHARD_BYTES = 4 << 20
+# An anchor with more runs than this is crowded, and its runs are cut into stretches of so many windows.
+CROWD, STRETCHES = 1 << 13, (8, 1)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
+def _grams(eight: np.ndarray, low: int, n: int) -> np.ndarray:
+    """Hashes of the ``n`` 40-byte strings from ``low`` on."""
+    grams = eight[low : low + n].copy()
+    for at in range(8, GRAM, 8):
+        grams *= _STEP
+        grams ^= eight[low + at : low + at + n]
+    return mix(grams)
+
+
 def anchored_runs(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     """Runs of windows with one anchor: text index, start in it, number of windows, anchor and content hash."""
     data = b"".join(texts) + bytes(WINDOW + 8)
@@ -39,11 +54,7 @@ def anchored_runs(texts: list[bytes]) -> tuple[np.ndarray, ...]:
         if not len(starts):
             break
         n = len(starts) + width - 1
-        grams = eight[low : low + n].copy()
-        for at in range(8, GRAM, 8):
-            grams *= _STEP
-            grams ^= eight[low + at : low + at + n]
-        grams = mix(grams)
+        grams = _grams(eight, low, n)
         # The lowest hash of every window, by minima from both sides of blocks of one window's width.
         places = (grams & ~np.uint64((1 << 21) - 1)) | np.arange(n, dtype=np.uint64)
         full = np.append(places, np.full(-n % width, np.iinfo(np.uint64).max, np.uint64)).reshape(-1, width)
@@ -66,6 +77,29 @@ def anchored_runs(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     return tuple(np.concatenate(column) for column in zip(*out))
 
 
+def stretches(contents: list[bytes], windows: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
+    """Cut runs into stretches of up to ``size`` windows: run, start in it, windows, key and content hash.
+
+    Where a window is cut depends on the place of its anchor in it, and the key is the hash of what all
+    windows of a full stretch share. So equal windows get equal keys, whatever surrounds them.
+    """
+    data = b"".join(contents) + bytes(WINDOW + 8)
+    eight = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+    begins = np.cumsum([0] + [len(c) for c in contents])[:-1]
+    width = WINDOW - GRAM + 1
+    grams = _grams(eight, 0, len(data) - WINDOW - 8) & ~np.uint64((1 << 21) - 1)
+    anchor = grams[begins[:, None] + np.arange(width)].argmin(axis=1)  # the first window's is that of all
+    row = np.repeat(np.arange(len(contents)), windows)
+    offset = np.arange(len(row)) - np.repeat(np.cumsum(windows) - windows, windows)
+    part = (anchor[row] - offset) // size  # by the bytes before the anchor
+    first = np.flatnonzero(np.append(True, (row[1:] != row[:-1]) | (part[1:] != part[:-1])))
+    count = np.diff(np.append(first, len(row)))
+    row, offset, part = row[first], offset[first], part[first]
+    begin, core = begins[row] + offset, begins[row] + anchor[row] - part * size
+    key = mix(hash_ranges(data, core, core + WINDOW + 1 - size) + part.astype(np.uint64) * _STEP)
+    return row, offset, count, key, hash_ranges(data, begin, begin + count + WINDOW - 1)
+
+
 def _later(content: np.ndarray, doc: np.ndarray, at: np.ndarray) -> np.ndarray:
     """Runs that equal one of these runs with a lower (doc, at)."""
     order = np.lexsort((at, doc, content))
@@ -101,12 +135,29 @@ def repeated_windows(runs: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return row[found[later]], offset[found[later]]
 
 
-def repeated_spans(df: DataFrame, key: str = "doc_id", column: str = "text") -> DataFrame:
-    """(doc, version, spans): starts and lengths of runs of repeated windows in each text that has any.
+def _marked(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Runs that equal an earlier one as a whole, and those to compare, of which ``crowded`` ones are too many for a task.
 
-    ``doc`` is the key (null: after all others) and ``version`` the checksum of the text, which
-    orders texts that share a key.
+    Per anchor, the first run of each content is compared if there are others.
     """
+    ordered = Window.partitionBy("anchor").orderBy("hash", "doc", "at")
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    marked = runs.select(
+        "*",
+        F.coalesce(F.lag("hash").over(ordered) == F.col("hash"), F.lit(False)).alias("again"),
+        ((F.lag("doc").over(ordered) == F.col("doc")) & (F.lag("at").over(ordered) == F.col("at"))).alias("same"),
+        (F.min("hash").over(whole) != F.max("hash").over(whole)).alias("varied"),
+        (F.count("hash").over(whole) > CROWD).alias("crowded"),
+    )
+    copy = F.col("later") | (F.col("again") & ~F.col("same"))
+    kept = [c for c in runs.columns if c not in ("hash", "later")]
+    found = marked.select(*kept, "crowded", copy.alias("copy"), (~F.col("again") & F.col("varied")).alias("open"))
+    found = stored(found.where("copy or open").drop("open"), "repeats")
+    return found.where("copy").select("doc", "at", "windows"), found.where("not copy").drop("copy")
+
+
+def compared_runs(df: DataFrame, key: str = "doc_id", column: str = "text") -> tuple[DataFrame, DataFrame]:
+    """Runs that equal an earlier one as a whole, and the runs to compare by ``anchor``, with their content."""
     rows = df.select(_order(key).alias("doc"), F.col(column).alias("text"))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,34 +172,64 @@ def repeated_spans(df: DataFrame, key: str = "doc_id", column: str = "text") ->
                 arrays = [doc, at, count.astype(np.int32), anchor.view(np.int64), content.view(np.int64), later]
                 yield pa.RecordBatch.from_arrays(list(map(pa.array, arrays)), names=["doc", "at", "windows", "anchor", "hash", "later"])
 
-    runs = rows.mapInArrow(find, "doc long, at long, windows int, anchor long, hash long, later boolean")
-    # Per anchor, runs in order of content: the first of each content stays, and is compared if there are others.
-    ordered = Window.partitionBy("anchor").orderBy("hash", "doc", "at")
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    marked = runs.select(
-        "*",
-        F.coalesce(F.lag("hash").over(ordered) == F.col("hash"), F.lit(False)).alias("again"),
-        ((F.lag("doc").over(ordered) == F.col("doc")) & (F.lag("at").over(ordered) == F.col("at"))).alias("same"),
-        (F.min("hash").over(whole) != F.max("hash").over(whole)).alias("varied"),
-    )
-    copy = F.col("later") | (F.col("again") & ~F.col("same"))
-    found = marked.select("doc", "at", "windows", "anchor", copy.alias("copy"), (~F.col("again") & F.col("varied")).alias("open"))
-    found = stored(found.where("copy or open").drop("open"), "repeats")
-    copies, first = found.where("copy"), found.where("not copy")
-
+    copies, first = _marked(rows.mapInArrow(find, "doc long, at long, windows int, anchor long, hash long, later boolean"))
     version = F.shiftright("at", 32).alias("version")
     start = F.col("at").bitwiseAND((1 << 32) - 1).cast("int").alias("start")
-    wanted = first.groupBy("doc", version).agg(F.collect_list(F.struct("anchor", start, "windows")).alias("runs"))
-    located = rows.withColumn("version", _version("text")).join(wanted, ["doc", "version"]).dropDuplicates(["doc", "version"])
-    run = located.select("doc", "version", "text", F.explode("runs").alias("r")).select(
-        "r.anchor",
-        "doc",
-        (F.shiftleft("version", 32) + F.col("r.start")).alias("at"),
-        "r.windows",
-        F.expr(f"substring(cast(text as binary), r.start + 1, r.windows + {WINDOW - 1})").alias("content"),
+
+    def located(wanted: DataFrame) -> DataFrame:
+        wanted = wanted.groupBy("doc", version).agg(F.collect_list(F.struct("anchor", start, "windows")).alias("runs"))
+        found = rows.withColumn("version", _version("text")).join(wanted, ["doc", "version"]).dropDuplicates(["doc", "version"])
+        return found.select("doc", "version", "text", F.explode("runs").alias("r")).select(
+            "r.anchor",
+            "doc",
+            (F.shiftleft("version", 32) + F.col("r.start")).alias("at"),
+            "r.windows",
+            F.expr(f"substring(cast(text as binary), r.start + 1, r.windows + {WINDOW - 1})").alias("content"),
+        )
+
+    compared, crowded = located(first.where("not crowded")), first.where("crowded")
+    if crowded.isEmpty():
+        return copies, compared
+    crowded = located(crowded)
+    for size in STRETCHES:
+        again, first = _marked(_cut(crowded, size))
+        copies = copies.unionByName(again)
+        compared = compared.unionByName(first.where("not crowded").drop("crowded"))
+        crowded = first.where("crowded")
+        if crowded.isEmpty():
+            break
+    return copies, compared
+
+
+def _cut(runs: DataFrame, size: int) -> DataFrame:
+    """Stretches of the runs, by a key that takes the anchor's place."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, contents in text_slices(batch, "content", 1 << 18):
+                row, offset, count, anchor, content = stretches(contents, part["windows"].to_numpy(), size)
+                doc, at = part["doc"].to_numpy()[row], part["at"].to_numpy()[row] + offset
+                pieces = [contents[r][o : o + n + WINDOW - 1] for r, o, n in zip(row.tolist(), offset.tolist(), count.tolist())]
+                arrays = [doc, at, count.astype(np.int32), anchor.view(np.int64), content.view(np.int64), _later(content, doc, at), pieces]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(a, pa.binary()) if a is pieces else pa.array(a) for a in arrays],
+                    names=["doc", "at", "windows", "anchor", "hash", "later", "content"],
+                )
+
+    return runs.select("doc", "at", "windows", "content").mapInArrow(
+        cut, "doc long, at long, windows int, anchor long, hash long, later boolean, content binary"
     )
+
+
+def repeated_spans(df: DataFrame, key: str = "doc_id", column: str = "text") -> DataFrame:
+    """(doc, version, spans): starts and lengths of runs of repeated windows in each text that has any.
+
+    ``doc`` is the key (null: after all others) and ``version`` the checksum of the text, which
+    orders texts that share a key.
+    """
+    copies, compared = compared_runs(df, key, column)
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shards = run.repartition(parts, "anchor").sortWithinPartitions("anchor")
+    shards = compared.repartition(parts, "anchor").sortWithinPartitions("anchor")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in _shards(batches):
@@ -163,8 +244,9 @@ def repeated_spans(df: DataFrame, key: str = "doc_id", column: str = "text") ->
             )
 
     partial = shards.mapInArrow(compare, "doc long, at long, windows int")
-    spans = copies.select("doc", "at", "windows").unionByName(partial)
-    return spans.groupBy("doc", version).agg(F.collect_list(F.struct(start, "windows")).alias("spans"))
+    version = F.shiftright("at", 32).alias("version")
+    start = F.col("at").bitwiseAND((1 << 32) - 1).cast("int").alias("start")
+    return copies.unionByName(partial).groupBy("doc", version).agg(F.collect_list(F.struct(start, "windows")).alias("spans"))
 
 
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:

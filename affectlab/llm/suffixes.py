@@ -1,9 +1,10 @@
-"""Suffix sorting by induction, with common-prefix lengths, for text that need not fit in memory.
+"""Suffix sorting by induction, with common-prefix lengths, for text that fits in memory.
 
 The suffixes that start a rise after a fall (the leftmost smaller ones) are ordered first; from them
 the order of all others follows in one pass over the characters upwards and one downwards. Each
 character has a queue of suffixes, filled in order, whose entries carry the number of characters
-they share with the entry before. Queues of large inputs live in temporary files.
+they share with the entry before. Large parts of queues wait in temporary files until they are read;
+the text and a few numbers for each of its characters stay in memory.
 """
 
 from __future__ import annotations

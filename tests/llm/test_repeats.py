@@ -4,6 +4,7 @@ import hashlib
 import random
 import zlib
 
+from affectlab.llm import repeats
 from affectlab.llm.repeats import deduplicate_passages
 
 
@@ -55,3 +56,19 @@ def test_only_short_texts(spark, documents_of):
     rows = [(1, "short"), (2, "short"), (3, None), (4, "")]
     got = sorted(map(tuple, deduplicate_passages(spark, documents_of(rows)).collect()), key=str)
     assert got == _expected(rows)
+
+
+def test_lines_in_many_surroundings_split(spark, documents_of, monkeypatch):
+    """Made-up texts that repeat lines of 45 to 99 bytes, mostly between different words."""
+    monkeypatch.setattr(repeats, "CROWD", 20)
+    rng = random.Random(3)
+    letters = lambda n: "".join(rng.choices("abcdefgh ", k=n))
+    lines = [letters(n) for n in (45, 70, 93, 99)]
+    rows = [(i, letters(rng.randint(0, 70)) + rng.choice(lines) + letters(rng.randint(0, 70))) for i in range(500)]
+    rows += [(500 + i, rows[i][1][rng.randint(0, 30) :] + letters(5)) for i in range(100)] + [rows[7], (None, rows[8][1])]
+    root = documents_of(rows)
+    compared = repeats.compared_runs(spark.read.parquet(f"{root}/documents.parquet"))[1]
+    sizes = [r["count"] for r in compared.groupBy("anchor").count().collect()]
+    assert sizes and max(sizes) <= 20
+    got = sorted(map(tuple, deduplicate_passages(spark, root).collect()), key=str)
+    assert got == _expected(rows)
