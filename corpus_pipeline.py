@@ -34,10 +34,21 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return found.where(F.size("hit_spans") == 0).select(docs.columns)
 
 
-def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every text, packed as little-endian 32-bit integers, with their number."""
-    encoded = bpe.encode(docs, bpe.default_tokenizer())
-    return encoded.select("doc_id", "lang", "source", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids")
+def encode_and_decode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Token ids of every text, packed as little-endian 32-bit integers, with their number.
+
+    ``decoded_sha256`` is the digest of the text that the ids decode to, for comparison with the source.
+    """
+    tokenizer = bpe.default_tokenizer()
+    both = bpe.decode(bpe.encode(docs.select("doc_id", "lang", "source", "text"), tokenizer).drop("text"), tokenizer)
+    return both.select(
+        "doc_id",
+        "lang",
+        "source",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        "ids",
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )
 
 
 STAGES = [
@@ -45,7 +56,7 @@ STAGES = [
     ("near duplicates", keep_one_of_each_group),
     ("repeated passages", remove_repeated_passages),
     ("benchmark passages", drop_contaminated),
-    ("token ids", encode),
+    ("token ids", encode_and_decode),
 ]
 
 

@@ -1,5 +1,6 @@
 """The corpus pipeline on made-up documents with planted cases."""
 
+import hashlib
 import random
 
 import corpus_pipeline
@@ -29,3 +30,6 @@ def test_planted_cases(spark, documents_of):
     assert cut[1004].n_chars == len(cut[1004].text) and cut[1006].text is None
     assert set(cut) - set(tables["benchmark passages"]) == {1005}
     assert set(tables["token ids"]) == set(tables["benchmark passages"])
+    for i, row in tables["token ids"].items():
+        text = tables["benchmark passages"][i].text or ""
+        assert row.decoded_sha256 == hashlib.sha256(text.encode()).hexdigest()
