@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,3 +40,18 @@ def feeling_symbol_totals(profile: DataFrame) -> DataFrame:
         F.count("*").alias("messages"),
         *[F.sum(c).cast("bigint").alias(c) for c in SYMBOL_COLUMNS],
     )
+
+
+def symbol_frequencies(corpus: DataFrame, symbols: Iterable[str]) -> DataFrame:
+    """(feeling, symbol, count, messages): uses of one-character symbols anywhere in the raw text.
+
+    Every occurrence counts, alone, repeated or attached to a word; characters that are not listed are
+    ignored. ``messages`` is the number of messages with at least one.
+    """
+    listed = "".join(f"\\x{{{ord(s):X}}}" for s in sorted(set(symbols)))
+    if not listed:
+        return corpus.where(F.lit(False)).select("feeling", F.lit("").alias("symbol"), F.lit(0).cast("long").alias("count"), F.lit(0).cast("long").alias("messages"))
+    found = corpus.select("feeling", F.regexp_extract_all("text", F.lit(f"[{listed}]"), F.lit(0)).alias("found"))
+    uses = F.transform(F.array_distinct("found"), lambda s: F.struct(s.alias("symbol"), F.size(F.filter("found", lambda x: x == s)).alias("n")))
+    rows = found.select("feeling", F.explode_outer(uses).alias("u")).where(F.col("u").isNotNull())
+    return rows.groupBy("feeling", "u.symbol").agg(F.sum("u.n").alias("count"), F.count("*").alias("messages"))

@@ -6,6 +6,7 @@ from affectlab.plans.messages_sql import (
     CLEAN_CTE,
     CORPUS_CTE,
     DICT_CTE,
+    EMOJI_CTE,
     WORDS_CTE,
     tok,
 )
@@ -254,3 +255,55 @@ SELECT CAST(date_trunc('day', timezone('UTC', d.posted_at)) AS DATE) AS day, d.f
        count(DISTINCT d.msg_id)::BIGINT AS messages, count(*)::BIGINT AS matched, avg(s.word_score) AS mean_score
 FROM dated d JOIN ws s ON d.word = s.word GROUP BY ALL
 """
+
+
+MESSAGE_POLARITY = _with(CORPUS_CTE, DICT_CTE, EMOJI_CTE, SCAN_CTE, TOKENS_CTE) + """
+, split AS (SELECT msg_id, list_filter(string_split(text, ' '), lambda x: x <> '') AS t FROM corpus WHERE text IS NOT NULL),
+tok_seq AS (SELECT msg_id, unnest(t) AS tok, generate_subscripts(t, 1) AS i FROM split),
+seen AS (
+  SELECT msg_id, tok, translate(tok, d.punct, '') AS word,
+         translate(lag(tok) OVER (PARTITION BY msg_id ORDER BY i), d.punct, '') AS before
+  FROM tok_seq, d
+),
+good AS (SELECT symbol FROM emoji WHERE category = 'EmojiPos' UNION SELECT entry FROM dict WHERE kind = 'emoticon_pos'),
+bad AS (SELECT symbol FROM emoji WHERE category = 'EmojiNeg' UNION SELECT entry FROM dict WHERE kind = 'emoticon_neg'),
+sides AS (
+  SELECT msg_id, tok IN (FROM good) AS gs, tok IN (FROM bad) AS bs,
+         word <> '' AND word IN (SELECT lemma FROM counts WHERE feeling = 'Positive') AS gw,
+         word <> '' AND word IN (SELECT lemma FROM counts WHERE feeling = 'Negative') AS bw,
+         coalesce(before IN (SELECT entry FROM dict WHERE kind = 'negation'), false) AS negated
+  FROM seen
+),
+sums AS (
+  SELECT msg_id,
+         count(*) FILTER (gs OR (NOT gs AND NOT bs AND CASE WHEN negated THEN bw ELSE gw END)) AS positive,
+         count(*) FILTER (bs OR (NOT gs AND NOT bs AND CASE WHEN negated THEN gw ELSE bw END)) AS negative
+  FROM sides GROUP BY msg_id
+),
+every AS (
+  SELECT c.msg_id, c.feeling, coalesce(positive, 0)::BIGINT AS positive, coalesce(negative, 0)::BIGINT AS negative
+  FROM corpus c LEFT JOIN sums USING (msg_id) WHERE c.text IS NOT NULL
+)
+SELECT *, CASE WHEN positive > negative THEN 'positive' WHEN positive < negative THEN 'negative' ELSE 'neutral' END AS polarity
+FROM every
+"""
+
+_ALL_MESSAGES_CTE = """
+corpus AS (
+  SELECT msg_id, string_split(string_split(path, '/')[-1], '_')[3] AS feeling, text, posted_at
+  FROM message_lines QUALIFY row_number() OVER (PARTITION BY msg_id ORDER BY ingested_at) = 1
+)"""
+
+MESSAGE_LEXICON_EMOTION = _with(_ALL_MESSAGES_CTE, DICT_CTE, CLEAN_CTE, WORDS_CTE, SCAN_CTE, TOKENS_CTE) + """
+, votes AS (
+  SELECT w.msg_id, s.feeling AS emotion, sum(s.percentage) AS score, count(*)::BIGINT AS matched
+  FROM word_rows w JOIN share s ON w.word = s.lemma GROUP BY w.msg_id, s.feeling
+),
+tops AS (SELECT msg_id, max(score) AS top FROM votes GROUP BY msg_id),
+best AS (
+  SELECT * FROM votes JOIN tops USING (msg_id) WHERE top - score < 1e-9 * top
+  QUALIFY row_number() OVER (PARTITION BY msg_id ORDER BY emotion) = 1
+)
+SELECT c.msg_id, c.feeling, b.emotion AS lexicon_feeling, coalesce(b.matched, 0)::BIGINT AS matched, b.score
+FROM corpus c LEFT JOIN best b USING (msg_id)
+"""

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from affectlab.functions import text as T
-from affectlab.operators import cleaning, hashtags, symbols, words
+from affectlab.operators import cleaning, hashtags, surges, symbols, words
 from affectlab.sources import messages as M
 from affectlab.sources.dictionaries import load_symbol_lists, load_text_dictionaries
 from affectlab.sources.tables import Tables
@@ -164,6 +164,18 @@ def message_word_frequencies(spark: SparkSession, root: str) -> DataFrame:
     return words.word_frequencies(_corpus(t), _dicts(t))
 
 
+def emoji_frequencies(spark: SparkSession, root: str) -> DataFrame:
+    """Which emoji are used under each emotion, and how often, wherever they stand in the text."""
+    t = _tables(spark, root)
+    listed = _symbols(t).lists
+    return symbols.symbol_frequencies(_corpus(t), [s for c in ("pos", "neg", "others", "additional") for s in listed[c]])
+
+
+def emotion_surges(spark: SparkSession, root: str) -> DataFrame:
+    """Each hour's messages per emotion against the emotion's preceding week."""
+    return surges.emotion_surges(_corpus(_tables(spark, root)))
+
+
 def message_length_stats(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     return words.length_stats(_corpus(t), _dicts(t))

@@ -277,3 +277,46 @@ SELECT week, hashtag, feeling, count, (sum(count) OVER (PARTITION BY week, hasht
        count / sum(count) OVER (PARTITION BY week, hashtag) AS share
 FROM c
 """
+
+
+EMOJI_FREQUENCIES = _with(CORPUS_CTE, EMOJI_CTE) + """
+, uses AS (
+  SELECT msg_id, feeling, symbol, length(text) - length(replace(text, symbol, '')) AS n
+  FROM corpus, (SELECT DISTINCT symbol FROM emoji)
+)
+SELECT feeling, symbol, sum(n)::BIGINT AS count, count(*)::BIGINT AS messages FROM uses WHERE n > 0 GROUP BY feeling, symbol
+"""
+
+EMOTION_SURGES = _with(CORPUS_CTE) + """
+, hourly AS (
+  SELECT date_trunc('hour', posted_at) AS hour, feeling, count(*)::BIGINT AS messages
+  FROM corpus WHERE posted_at IS NOT NULL GROUP BY ALL
+),
+past AS (
+  SELECT a.hour, a.feeling, a.messages, coalesce(sum(b.messages), 0) / 168 AS expected,
+         coalesce(sum(b.messages * b.messages), 0) / 168 AS squares
+  FROM hourly a LEFT JOIN hourly b
+    ON a.feeling = b.feeling AND b.hour < a.hour AND b.hour >= a.hour - INTERVAL 168 HOUR
+  WHERE a.hour >= (SELECT min(hour) FROM hourly) + INTERVAL 168 HOUR
+  GROUP BY a.hour, a.feeling, a.messages
+)
+SELECT hour, feeling, messages, expected,
+       CASE WHEN squares - expected * expected > 1e-12 THEN (messages - expected) / sqrt(squares - expected * expected) END AS surge
+FROM past
+"""
+
+EMOTION_KEYWORDS = _with(CORPUS_CTE, DICT_CTE, CLEAN_CTE, WORDS_CTE) + """
+, f AS (SELECT feeling, word, count(*)::BIGINT AS a FROM word_rows GROUP BY feeling, word),
+g AS (
+  SELECT feeling, word, a, sum(a) OVER (PARTITION BY word) - a AS b, sum(a) OVER (PARTITION BY feeling) AS c,
+         sum(a) OVER () AS n
+  FROM f
+),
+k AS (SELECT *, c * (a + b) / n AS e1, (n - c) * (a + b) / n AS e2 FROM g),
+r AS (
+  SELECT feeling, word, a AS count, b::BIGINT AS other_count,
+         2 * (a * ln(a / e1) + CASE WHEN b = 0 THEN 0 ELSE b * ln(b / e2) END) AS keyness
+  FROM k WHERE a > e1
+)
+SELECT * FROM r WHERE keyness >= 10.83
+"""
