@@ -9,7 +9,7 @@ did not make itself.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +20,7 @@ from affectlab.operators.lexicon import build_lexicon, lexicon_tokens, single_wo
 from affectlab.runtime import materialize, new_run_dir, path_exists
 from affectlab.sinks import files, jdbc
 from affectlab.sinks.tables import read_current, write_version
+from affectlab.sources import files as raw_files
 from affectlab.sources import lexicon as lex_sources
 from affectlab.sources import messages as msg_sources
 from affectlab.sources.dictionaries import load_symbol_lists, load_text_dictionaries
@@ -113,6 +114,40 @@ def lexicon_document_export(spark: SparkSession, root: str, folder: str | None =
     return files.read_documents(spark, target, DOCUMENT_SCHEMA)
 
 
+def lexicon_document_store_export(
+    spark: SparkSession,
+    root: str,
+    connector: str | None = None,
+    options: Mapping[str, str] | None = None,
+    max_bytes: int = 16 * 1024 * 1024,
+) -> DataFrame:
+    """Add the lexicon's emotion documents to a document store, through any Spark connector.
+
+    ``connector`` is the connector's format name, and ``options`` tells it the target and whatever else it
+    needs; without them, JSON Lines files are written to a new folder. No document exceeds ``max_bytes``.
+    Returns the documents of this run, one row per resource value: read back from a new folder, or else
+    from the copy that was handed to the connector, since a store may hold documents of earlier runs.
+    """
+    lexicon, run = _stored_lexicon(spark, root, "lexicon_document_store_export")
+    path = f"{run}/outgoing"
+    shapes.packed_documents(lexicon, max_bytes).write.mode("errorifexists").parquet(path)
+    outgoing = spark.read.schema(DOCUMENT_SCHEMA).parquet(path)
+    if connector is None:
+        files.write_documents(outgoing, f"{run}/documents")
+        written = files.read_documents(spark, f"{run}/documents", DOCUMENT_SCHEMA)
+    else:
+        outgoing.write.format(connector).options(**(options or {})).mode("append").save()
+        written = outgoing
+    flat = shapes.flatten_documents(written)
+    return flat.select(
+        F.col("feeling").alias("FEELING"),
+        F.col("lemma").alias("LEMMA"),
+        F.col("percentage").alias("PERCENTAGE"),
+        F.col("lexical_resource").alias("LEXICAL_RESOURCE"),
+        F.col("value").alias("count"),
+    )
+
+
 def embedded_derby(run_dir: str) -> tuple[str, dict[str, str]]:
     """An in-process Derby database in ``run_dir`` (no server, no port)."""
     return f"jdbc:derby:{run_dir}/derby;create=true", {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
@@ -248,6 +283,19 @@ def message_ingest(spark: SparkSession, root: str, store_dir: str | None = None,
     return spark.read.parquet(paths["corpus"]).select(*msg_sources.CORPUS_COLUMNS)
 
 
+def load_message_files(spark: SparkSession, folders: Sequence[str], store_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Load raw message files from several folders into one stored corpus.
+
+    Writes and returns ``corpus`` (msg_id, path, feeling, text), a row per line of every labelled file, and
+    ``files_without_label`` (path, bytes), the files left out. ``msg_id`` is unique within this load.
+    """
+    store = store_dir or new_run_dir(spark, "message_files")
+    left_out = write_version(raw_files.files_without_label(spark, folders), f"{store}/files_without_label")
+    lines = raw_files.read_message_files(spark, folders).where(F.col("feeling").isNotNull())
+    corpus = write_version(lines.select(F.monotonically_increasing_id().alias("msg_id"), "*"), f"{store}/corpus")
+    return spark.read.parquet(corpus), spark.read.parquet(left_out)
+
+
 # -------------------------------------------------------------- message analysis
 
 

@@ -257,6 +257,10 @@ FROM dated d JOIN ws s ON d.word = s.word GROUP BY ALL
 """
 
 
+LEXICON_DOCUMENT_VALUES = _FULL + """
+SELECT feeling AS FEELING, lemma AS LEMMA, percentage AS PERCENTAGE, lexical_resource AS LEXICAL_RESOURCE, value AS count FROM lexicon
+"""
+
 MESSAGE_POLARITY = _with(CORPUS_CTE, DICT_CTE, EMOJI_CTE, SCAN_CTE, TOKENS_CTE) + """
 , split AS (SELECT msg_id, list_filter(string_split(text, ' '), lambda x: x <> '') AS t FROM corpus WHERE text IS NOT NULL),
 tok_seq AS (SELECT msg_id, unnest(t) AS tok, generate_subscripts(t, 1) AS i FROM split),

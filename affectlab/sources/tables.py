@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 MESSAGE_LINES = "message_lines"
 WORD_LIST_LINES = "word_list_lines"
@@ -47,15 +51,14 @@ class Tables:
         return self.read(TEXT_DICTIONARIES)
 
 
-def union_sources(*tables: DataFrame) -> DataFrame:
-    """One line table from several separately supplied ones (matched by column name).
+def union_sources(tables: Iterable[tuple[str, DataFrame]]) -> DataFrame:
+    """One labelled table from separately supplied ones.
 
-    Line tables carry the path of every line, so labels survive the union; a single
-    multi-file table needs no union at all.
+    ``tables`` holds pairs of an emotion, as the caller names it, and the table of its lines. Columns are
+    matched by name, whatever their order; a column that only some tables have is an error. Every row
+    stays as it is, with the emotion in front as ``feeling``. An emotion may come with several tables.
     """
-    if not tables:
+    labelled = [df.select(F.lit(feeling).alias("feeling"), "*") for feeling, df in tables]
+    if not labelled:
         raise ValueError("no tables to union")
-    out = tables[0]
-    for t in tables[1:]:
-        out = out.unionByName(t)
-    return out
+    return reduce(DataFrame.unionByName, labelled)

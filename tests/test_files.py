@@ -5,10 +5,11 @@ import tempfile
 
 from affectlab.operators.hashtags import count_hashtags, extract_hashtags
 from affectlab.operators.lexicon import build_lexicon
+from affectlab.plans.exports import load_message_files
 from affectlab.sources.dictionaries import TextDictionaries
 from affectlab.sources.files import read_line_files, read_message_files
 from affectlab.sources.lexicon import lexicon_scan, score_scan
-from affectlab.sources.messages import corpus_lines
+from affectlab.sources.tables import union_sources
 
 
 def _write(root, rel, data: bytes):
@@ -41,23 +42,42 @@ def test_word_lists_and_scores_from_files(spark):
     assert lex.count() == 12
 
 
-def test_message_files_feed_the_message_jobs(spark):
+def test_message_files_of_any_line_ending(spark):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    # made-up messages in two labelled files and one file without a label
-    _write(root, "tweets/feed_en_joy_1.txt", b"#a hi #b\n#a\n")
-    _write(root, "tweets/feed_en_sadness_1.txt", b"#a\n")
-    _write(root, "tweets/nolabel.txt", b"#z\n")
-    lines = read_message_files(spark, f"{root}/tweets/*")
-    assert lines.count() == 4
-    counts = {(r["feeling"], r["hashtag"]): r["count"] for r in count_hashtags(extract_hashtags(corpus_lines(lines), TextDictionaries())).collect()}
+    # made-up messages: three line endings, a byte-order mark, special characters in names, no label
+    _write(root, "a/feed_en_joy_1.txt", "\ufeff#a hi #b\n\n  #a\t \n".encode())
+    _write(root, "a/feed_en_Big Joy+100%_1.txt", b"one\r\ntwo\rthree")
+    _write(root, "a/nolabel.txt", b"#z\n")
+    _write(root, "b/feed_en_sadness_1.txt", b"#a\n")
+    _write(root, "b/only_two", b"x")
+    _write(root, "c/feed_en_fear_1.txt", b"left out\n")
+    corpus, left_out = load_message_files(spark, [f"{root}/a", f"{root}/b"])
+    got = sorted((r.feeling, r.text) for r in corpus.collect())
+    assert got == sorted([("joy", "#a hi #b"), ("joy", ""), ("joy", "  #a\t "), *(("Big Joy+100%", t) for t in ("one", "two", "three")), ("sadness", "#a")])
+    assert sorted((r.path.split("/")[-1], r.bytes) for r in left_out.collect()) == [("nolabel.txt", 3), ("only_two", 1)]
+    counts = {(r["feeling"], r["hashtag"]): r["count"] for r in count_hashtags(extract_hashtags(corpus, TextDictionaries())).collect()}
     assert counts == {("joy", "#a"): 2, ("joy", "#b"): 1, ("sadness", "#a"): 1}
 
 
-def test_union_of_separately_supplied_tables(spark):
-    from affectlab.sources.tables import union_sources
+def test_one_file_is_read_by_many_tasks(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    lines = [f"message {i}" + " é" * (i % 50) for i in range(20000)]
+    _write(root, "a/feed_en_joy_1.txt", "\r\n".join(lines).encode())
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+        rows = read_message_files(spark, [f"{root}/a"])
+        assert rows.rdd.getNumPartitions() > 10
+        assert sorted(r.text for r in rows.collect()) == sorted(lines)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
 
-    # made-up word-list lines from two sources
-    a = spark.createDataFrame([("lexicon/Joy/a_x.txt", 0, "glad")], "path string, line_no long, line string")
-    b = spark.createDataFrame([(1, "warm", "lexicon/Joy/b_x.txt")], "line_no long, line string, path string")
-    lex = build_lexicon(lexicon_scan(union_sources(a, b)), score_scan(spark.createDataFrame([], "path string, line_no long, line string")))
-    assert sorted((r.lemma, r.lexical_resource, r.total) for r in lex.collect()) == [("glad", "a", 2), ("warm", "b", 2)]
+
+def test_union_of_separately_supplied_tables(spark):
+    # made-up word-list lines of two emotions, with columns in differing order
+    a = spark.createDataFrame([("a_x.txt", 0, "\ufeffglad\r"), ("a_x.txt", 1, "")], "file_name string, line_no long, line string")
+    b = spark.createDataFrame([(1, "warm", "a_x.txt"), (1, "warm", "a_x.txt")], "line_no long, line string, file_name string")
+    both = [("Joy", a), ("Love", b), ("Joy", a.limit(1))]
+    rows = lambda tables: sorted(map(tuple, union_sources(tables).select("feeling", "file_name", "line_no", "line").collect()))
+    expected = [("Joy", "a_x.txt", 0, "\ufeffglad\r")] * 2 + [("Joy", "a_x.txt", 1, "")] + [("Love", "a_x.txt", 1, "warm")] * 2
+    assert rows(both) == rows(both[::-1]) == expected
