@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from affectlab.functions.symbols import count_in_set
 from affectlab.functions.text import strip_chars, tokenize
 from affectlab.runtime import materialize
 from affectlab.sources.dictionaries import SymbolLists, TextDictionaries
@@ -33,24 +32,22 @@ def message_polarity(corpus: DataFrame, dictionaries: TextDictionaries, symbols:
         "msg_id", "feeling", F.filter(tokenize("text"), lambda t: t != "").alias("tokens")
     )
 
-    def word_of(token: Column, i: Column) -> Column:
+    def judge(token: Column, i: Column) -> Column:
         before = plain(F.get("tokens", i - 1))
-        word = F.when(~token.isin(sorted(good | bad)), plain(token))
-        return F.struct(word.alias("word"), F.coalesce(before.isin(list(dictionaries.negation)), F.lit(False)).alias("negated"))
-
-    words = F.filter(F.transform("tokens", word_of), lambda w: w["word"] != "")
-    counted = split.select(
-        "msg_id",
-        "feeling",
-        count_in_set(F.col("tokens"), good).alias("good_symbols"),
-        count_in_set(F.col("tokens"), bad).alias("bad_symbols"),
-        F.explode_outer(words).alias("w"),
-    ).select("*", "w.word", "w.negated")
+        return F.struct(
+            token.isin(sorted(good)).alias("good_symbol"),
+            token.isin(sorted(bad)).alias("bad_symbol"),
+            F.when(~token.isin(sorted(good | bad)), plain(token)).alias("word"),
+            F.coalesce(before.isin(list(dictionaries.negation)), F.lit(False)).alias("negated"),
+        )
+
+    # Symbols are judged before the tokens become rows: a count beside them would be made for every row.
+    rows = split.select("msg_id", "feeling", F.explode_outer(F.transform("tokens", judge)).alias("t")).select("msg_id", "feeling", "t.*")
     # Stored, so that the tokens of a very common word can be split over tasks.
-    judged = counted.join(materialize(polarity), "word", "left")
-    side = lambda own, other: F.count(F.when(F.when(F.col("negated"), F.col(other)).otherwise(F.col(own)), 1))
+    judged = rows.join(materialize(polarity.where(F.col("word") != "")), "word", "left")
+    side = lambda symbol, own, other: F.count(F.when(F.col(symbol) | F.when(F.col("negated"), F.col(other)).otherwise(F.col(own)), 1))
     totals = judged.groupBy("msg_id", "feeling").agg(
-        (F.first("good_symbols") + side("good", "bad")).alias("positive"), (F.first("bad_symbols") + side("bad", "good")).alias("negative")
+        side("good_symbol", "good", "bad").alias("positive"), side("bad_symbol", "bad", "good").alias("negative")
     )
     verdict = F.when(F.col("positive") > F.col("negative"), "positive").when(F.col("positive") < F.col("negative"), "negative")
     return totals.withColumn("polarity", verdict.otherwise("neutral"))

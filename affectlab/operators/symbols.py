@@ -48,7 +48,10 @@ def symbol_frequencies(corpus: DataFrame, symbols: Iterable[str]) -> DataFrame:
     Every occurrence counts, alone, repeated or attached to a word; characters that are not listed are
     ignored. ``messages`` is the number of messages with at least one.
     """
-    listed = "".join(f"\\x{{{ord(s):X}}}" for s in sorted(set(symbols)))
+    points = sorted({ord(s) for s in symbols})
+    starts = [p for p in points if p - 1 not in points]
+    ends = [p for p in points if p + 1 not in points]
+    listed = "".join(f"\\x{{{a:X}}}-\\x{{{b:X}}}" for a, b in zip(starts, ends))  # a range is tested faster than its members
     if not listed:
         return corpus.where(F.lit(False)).select("feeling", F.lit("").alias("symbol"), F.lit(0).cast("long").alias("count"), F.lit(0).cast("long").alias("messages"))
     found = corpus.select("feeling", F.regexp_extract_all("text", F.lit(f"[{listed}]"), F.lit(0)).alias("found"))
