@@ -6,9 +6,10 @@ passages found in many documents seldom bring two of them together; documents th
 its beginnings are candidates. They must share as much under two other orders before their whole
 sets are compared.
 
-Equal sets are joined once. Crowds of near copies are compared in blocks, as products of token
-matrices. Other documents are first linked through a leading member, and only those that are then
-still apart are paired, so that no large group yields all its pairs.
+Equal sets are joined once. Groups are held together by few links: documents are first compared with a
+leading one, and only what is then still apart goes on. In a crowd of near copies that is compared in
+blocks, as products of token matrices. Elsewhere only documents outside the main component of a shared
+token are paired with the others, so that no large group yields all its pairs.
 """
 
 from __future__ import annotations
@@ -30,8 +31,7 @@ SHARED = 6
 # Only tokens below this bound are ever called frequent: those above seldom come early anyway.
 COUNTED = np.uint64(int(0.35 * (1 << 48)))
 FREQUENT, MAX_FREQUENT = 24, 500_000
-LEADER_ROUNDS = 1
-# Documents around one leader that are compared block by block instead of pair by pair, and the size of a block.
+# Documents around one leader that make a crowd, and the size of the blocks in which it is compared.
 CROWD, BLOCK = 200, 400
 BITMAP, SALTS = 1 << 22, 16
 
@@ -135,26 +135,32 @@ def _group(df: DataFrame, key: str, column: str, size: int, percent: int) -> Dat
     members = _members(rows, candidates, size)
 
     crowds = materialize(_crowds(shared))
-    links = materialize(_within_crowds(crowds, members, percent))
-    groups = _components(candidates, links)
-    shared = shared.join(crowds.select("node", "home"), "node", "left")
-    for turn in range(LEADER_ROUNDS + 1):
-        now = shared.join(groups, "node")
-        away = ~F.col("home").eqNullSafe(F.col("there")) | F.col("home").isNull()
-        if turn < LEADER_ROUNDS:
-            leader = F.min(F.struct(F.xxhash64("node", F.lit(turn)), F.col("node"), F.col("n"), F.col("component"), F.col("home")))
-            mixed = now.groupBy("token").agg(leader.alias("l"), F.min("component").alias("low"), F.max("component").alias("high"))
-            other = mixed.where("low != high").select("token", "l.node", "l.n", "l.component", "l.home")
-            apart = F.col("component") != F.col("far")
-        else:
+    links = materialize(_leader_links(crowds, members, percent))
+    links = materialize(links.unionByName(_within_blocks(_blocks(crowds, _components(candidates, links)), members, percent)))
+    homes = crowds.select(F.col("node").alias("at"), "home")
+    close = 100 * F.least("n", "m") >= percent * F.greatest("n", "m")
+    away = F.col("home").isNull() | F.col("there").isNull() | (F.col("home") != F.col("there"))  # else compared in blocks
+    for last in (False, True):
+        groups = _components(candidates, links)
+        housed = materialize(groups.join(homes, F.col("node") == F.col("at"), "left").drop("at"))
+        now = shared.join(housed, "node")
+        mixed = now.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+        now = materialize(now.join(mixed.where("low != high").select("token"), "token"))
+        if last:
+            main = now.groupBy("token").agg(F.mode("component").alias("main"))
+            few = now.join(main, "token").where("component != main")
             other = now.select("token", "node", "n", "component", "home")
-            apart = F.col("component") < F.col("far")
-        close = 100 * F.least("n", "m") >= percent * F.greatest("n", "m")
-        pairs = now.join(other.toDF("token", "other", "m", "far", "there"), "token").where(apart & close & away)
+            apart = (F.col("far") == F.col("main")) | (F.col("component") < F.col("far"))
+        else:
+            few = now
+            leader = F.min(F.struct(F.xxhash64("node"), "node", "n", "component", "home"))
+            other = now.groupBy("token").agg(leader.alias("l")).select("token", "l.node", "l.n", "l.component", "l.home")
+            apart = F.col("component") != F.col("far")
+        pairs = few.join(other.toDF("token", "other", "m", "far", "there"), "token").where(apart & close & away)
         pairs = pairs.groupBy("node", "other", "n", "m").agg(F.count("*").alias("c")).where(_enough("c", "n", "m", percent))
         found = _verified(materialize(pairs.select("node", "other")), members, percent)
         links = materialize(links.unionByName(found))
-        groups = _components(candidates, links)
+    groups = _components(candidates, links)
     placed = described.drop("first").join(groups, "node", "left")
     return placed.select("id", "version", "n", F.coalesce("component", "node").alias("group"))
 
@@ -166,41 +172,64 @@ def _components(candidates: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _crowds(shared: DataFrame) -> DataFrame:
-    """(node, home, blocks) of the documents that gather around one leader in large numbers.
+    """(node, home, common) of the documents that gather around one leader in large numbers.
 
     The leader of a token is its holder with the lowest hash; a document's home is the lowest leader
-    of its tokens, which near copies have in common.
+    of its tokens, which near copies have in common. ``common`` tells how many hold its tokens,
+    those that nobody shares included.
     """
     leader = F.min(F.struct(F.xxhash64("node").alias("h"), F.col("node"))).alias("leader")
-    leaders = shared.groupBy("token").agg(leader)
-    homes = shared.join(leaders, "token").groupBy("node").agg(F.min("leader").alias("l")).select("node", F.col("l.node").alias("home"))
+    leaders = shared.groupBy("token").agg(leader, F.count("*").alias("holders"))
+    homes = shared.join(leaders, "token").groupBy("node").agg(F.min("leader").alias("l"), (F.sum("holders") / F.max("n")).alias("common"))
+    homes = materialize(homes.select("node", F.col("l.node").alias("home"), "common"))
     crowded = homes.groupBy("home").agg(F.count("*").alias("c")).where(F.col("c") >= CROWD)
-    return homes.join(crowded.select("home", F.ceil(F.col("c") / BLOCK).cast("int").alias("blocks")), "home")
+    return homes.join(crowded.select("home"), "home")
 
 
-def _within_crowds(crowds: DataFrame, members: DataFrame, percent: int) -> DataFrame:
-    """Links (u, v) that connect all similar documents of each crowd, one pair of blocks per task group."""
-    own = F.pmod(F.xxhash64("node", F.lit(1)), F.col("blocks")).cast("int")
-    dealt = crowds.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    dealt = dealt.select("node", "home", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+def _leader_links(crowds: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """Links of each crowd's most typical document, and of the most typical one not linked with it."""
+    left, links = crowds, []
+    for _ in range(2):
+        leaders = left.groupBy("home").agg(F.max(F.struct("common", "node")).alias("l")).select("home", F.col("l.node").alias("other"))
+        leaders = materialize(leaders)
+        pairs = materialize(crowds.join(leaders, "home").where("node != other").select("node", "other"))
+        links.append(materialize(_verified(pairs, members, percent)))
+        linked = links[-1].select(F.col("u").alias("node")).unionByName(leaders.select(F.col("other").alias("node")))
+        left = materialize(left.join(linked, "node", "left_anti"))
+    return links[0].unionByName(links[1])
+
+
+def _blocks(crowds: DataFrame, groups: DataFrame) -> DataFrame:
+    """(home, i, j, node): whom to compare in each crowd, so that all pairs of different components meet.
+
+    Only members outside the crowd's main component are dealt against all others, ``BLOCK`` against
+    ``BLOCK``. A crowd in one component needs nothing, and few stragglers cost each member one comparison.
+    """
+    placed = materialize(crowds.join(groups, "node").select("node", "home", "component"))
+    main = placed.groupBy("home").agg(F.mode("component").alias("main"), F.count("*").alias("c"))
+    placed = placed.join(main, "home").withColumn("outside", F.col("component") != F.col("main"))
+    sizes = placed.where("outside").groupBy("home").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("few"))
+    deal = lambda blocks, seed: F.pmod(F.xxhash64("node", F.lit(seed)), F.col(blocks)).cast("int")
+    placed = placed.join(sizes, "home").withColumn("all", F.ceil(F.col("c") / BLOCK).cast("int"))
+    placed = placed.withColumn("own", deal("all", 1))
+    every = placed.select("home", F.col("own").alias("i"), F.explode(F.sequence(F.lit(0), F.col("few") - 1)).alias("j"), "node")
+    outside = placed.where("outside").select("home", F.explode(F.sequence(F.lit(0), F.col("all") - 1)).alias("i"), deal("few", 2).alias("j"), "node")
+    return every.unionByName(outside).distinct()
+
+
+def _within_blocks(dealt: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """Links (u, v) that connect all similar documents of each (home, i, j)."""
 
     def compare(group: pa.Table) -> pa.Table:
         nodes = group["node"].to_numpy()
-        sets = [_unpack(t.as_buffer()) for t in group["tokens"]]
-        n = np.array([len(x) for x in sets], np.float32)
-        row = np.repeat(np.arange(len(sets)), n.astype(np.int64))
-        _, token, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-        row, token = row[holders[token] > 1], token[holders[token] > 1]
-        _, token = np.unique(token, return_inverse=True)
-        order = np.argsort(token, kind="stable")
-        row, token = row[order], token[order]
-        same = np.zeros((len(sets), len(sets)), np.float32)
-        for low in range(0, int(token[-1]) + 1 if len(token) else 0, 4096):
-            a, b = np.searchsorted(token, (low, low + 4096))
-            held = np.zeros((len(sets), 4096), np.float32)
-            held[row[a:b], token[a:b] - low] = 1
-            same += held @ held.T
-        linked = 100 * same >= percent * (n[:, None] + n - same)
+        sets = [_TokenSet(t.as_buffer(), percent) for t in group["tokens"]]
+        n = np.array([len(s.values) for s in sets], np.float32)
+        needed = np.minimum(SHARED, np.ceil(np.minimum(n[:, None], n) * percent / 100))
+        likely = np.ones((len(sets), len(sets)), bool)
+        for k in range(2):
+            likely &= _shared_tokens([s.beginnings[k] for s in sets]) >= needed
+        same = _shared_tokens([s.values for s in sets])
+        linked = likely & (100 * same >= percent * (n[:, None] + n - same))
         np.fill_diagonal(linked, True)
         label, before = np.arange(len(sets)), None
         while before is None or (label != before).any():
@@ -211,6 +240,23 @@ def _within_crowds(crowds: DataFrame, members: DataFrame, percent: int) -> DataF
     return dealt.join(members, "node").groupBy("home", "i", "j").applyInArrow(compare, "u long, v long")
 
 
+def _shared_tokens(sets: list[np.ndarray]) -> np.ndarray:
+    """How many values each two of the sets have in common, as products of a matrix of holders."""
+    row = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    _, token, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    row, token = row[holders[token] > 1], token[holders[token] > 1]
+    _, token = np.unique(token, return_inverse=True)
+    order = np.argsort(token, kind="stable")
+    row, token = row[order], token[order]
+    same = np.zeros((len(sets), len(sets)), np.float32)
+    for low in range(0, int(token[-1]) + 1 if len(token) else 0, 4096):
+        a, b = np.searchsorted(token, (low, low + 4096))
+        held = np.zeros((len(sets), 4096), np.float32)
+        held[row[a:b], token[a:b] - low] = 1
+        same += held @ held.T
+    return same
+
+
 def near_duplicate_groups(df: DataFrame, key: str = "doc_id", column: str = "text", size: int = 4, percent: int = 85) -> DataFrame:
     """(key, n_shingles, component_id) of every row: its group of linked documents.
 
@@ -238,10 +284,9 @@ def keep_first(df: DataFrame, key: str = "doc_id", column: str = "text", size: i
     order = F.min(F.struct(F.col("id").isNull(), F.col("id"), F.col("version")))
     first = placed.where("n > 0").groupBy("group").agg(order.alias("f")).select("f.id", "f.version")
     kept = first.unionByName(placed.where("n = 0").select("id", "version").distinct())
-    kept = kept.withColumnsRenamed({"id": "_id", "version": "_version"})
-    rows = df.withColumn("_own", F.xxhash64(column))
-    chosen = rows.join(kept, F.col(key).eqNullSafe(F.col("_id")) & (F.col("_own") == F.col("_version")))
-    return chosen.dropDuplicates([key, "_own"]).select(df.columns)
+    rows = df.select(F.struct("*").alias("row"), F.col(key).alias("own"), F.xxhash64(column).alias("text"))
+    chosen = rows.join(kept, F.col("own").eqNullSafe(F.col("id")) & (F.col("text") == F.col("version")))
+    return chosen.dropDuplicates(["own", "text"]).select("row.*")
 
 
 def _length(n: np.ndarray, percent: int) -> np.ndarray:

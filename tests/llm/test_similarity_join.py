@@ -63,3 +63,32 @@ def test_same_groups_as_all_pairs(spark, documents_of, monkeypatch, crowd):
 
 def test_empty_table(spark, documents_of):
     assert group_documents(spark, documents_of([])).count() == 0
+
+
+def test_work_grows_with_a_crowd_not_its_square(spark, documents_of, monkeypatch):
+    """Token sets that are sent to be compared, for one group of near copies and one four times as large."""
+    sent = []
+    for name in ("_verified", "_within_blocks"):
+
+        def counted(rows, *rest, call=getattr(similarity_join, name)):
+            sent.append(rows.count())
+            return call(rows, *rest)
+
+        monkeypatch.setattr(similarity_join, name, counted)
+    totals = []
+    for size in (300, 1200):
+        rng = random.Random(1)
+        base = [f"w{i}" for i in range(400)]
+        rows = [(i, " ".join(base[:k] + [f"x{i}"] + base[k + 1 :])) for i, k in ((i, rng.randrange(400)) for i in range(size))]
+        rows += [(size + i, " ".join(base[: 340 - i] + [f"y{i}.{k}" for k in range(60)])) for i in range(3)]  # stragglers
+        sent.clear()
+        found = group_documents(spark, documents_of(rows)).collect()
+        assert {r.component_id for r in found if r.doc_id < size} == {0}
+        totals.append(sum(sent))
+    assert totals[1] <= 5 * totals[0] and totals[1] < 10 * 1200
+
+
+def test_columns_with_clashing_names_stay(spark):
+    rows = [(1, "a b c d e f", 5, "x"), (2, "a b c d e f", 6, "y"), (3, None, 7, "z"), (3, None, 7, "z")]
+    df = spark.createDataFrame(rows, "doc_id long, text string, id long, _version string")
+    assert sorted(map(tuple, similarity_join.keep_first(df).collect())) == [rows[0], rows[2]]
