@@ -285,6 +285,18 @@ def decode(df: DataFrame, tokenizer_path: str, ids: str = "ids", decoded: str =
     return append_columns(df, ids, f"`{decoded}` string", compute)
 
 
+def encode_and_decode(df: DataFrame, tokenizer_path: str, column: str = "text", ids: str = "ids", decoded: str = "decoded") -> DataFrame:
+    """Both of the above in one pass, so that only one Python process per task loads the tokenizer."""
+    name = _shipped(df.sparkSession, tokenizer_path)
+
+    def compute(texts: list[bytes], rows: pa.RecordBatch) -> list[pa.Array]:
+        tokenizer = load_tokenizer(SparkFiles.get(name))
+        packed = tokenizer.encode(texts)
+        return [pa.array(packed, pa.binary()), pa.array(tokenizer.decode(packed), pa.string())]
+
+    return append_columns(df, column, f"`{ids}` binary, `{decoded}` string", compute)
+
+
 def tokenize_documents(spark: SparkSession, root: str, tokenizer_path: str | None = None) -> DataFrame:
     """Encode and decode every document: token count and digests of the ids and of the decoded text.
 

@@ -38,6 +38,13 @@ def append_columns(
     return df.mapInArrow(run, schema)
 
 
+def free_names(df: DataFrame, *names: str) -> list[str]:
+    """The given names, each with as many underscores behind it as it takes to differ from all columns of ``df``."""
+    taken = {c.lower() for c in df.columns}
+    longest = max(map(len, taken), default=0)
+    return [n if n.lower() not in taken else n.ljust(longest + 1, "_") for n in names]
+
+
 def documents(spark, root: str) -> DataFrame:
     """The ``documents`` table below a data folder."""
     return spark.read.parquet(f"{root}/documents.parquet")

@@ -20,14 +20,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from affectlab.llm.columns import append_columns, documents, stored
+from affectlab.llm.columns import append_columns, documents, free_names, stored
 from affectlab.llm.suffixes import chosen, sorted_suffixes
 from affectlab.llm.words import hash_ranges, mix, text_slices
 
 WINDOW, GRAM = 100, 40
 BLOCK = 1 << 20
 # Text sorted at once, in memory; a shard is larger by the runs of one anchor at most.
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 1 << 20
 # An anchor with more runs than this is crowded, and its runs are cut into stretches of so many windows.
 CROWD, STRETCHES = 1 << 13, (8, 1)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -284,12 +284,22 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", column: str = "text") ->
     ordered by checksum, equal ones are one document and lose the same bytes. Existing columns with
     the added names are replaced.
     """
-    spans = repeated_spans(df, key, column).withColumnsRenamed({"doc": "_doc", "version": "_version", "spans": "_spans"})
-    both = df.join(spans, (_order(key) == F.col("_doc")) & (_version(column) == F.col("_version")), "left")
+
+    def describe(kept: list[bytes], removed: list[int], runs: list[int], old: pa.Array) -> list[pa.Array]:
+        return [pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(runs, pa.int64())]
+
+    return _cut_out(df, key, column, "kept binary, n_removed long, n_spans long", describe)
+
+
+def _cut_out(df: DataFrame, key: str, column: str, added: str, result) -> DataFrame:
+    """Cut repeated passages out of the texts and add the columns that ``result`` makes of the rest."""
+    doc, version, found_in = free_names(df, "repeat_doc", "repeat_version", "repeat_spans")
+    spans = repeated_spans(df, key, column).toDF(doc, version, found_in)
+    both = df.join(spans, (_order(key) == spans[doc]) & (_version(column) == spans[version]), "left")
 
     def cut(texts: list[bytes], rows: pa.RecordBatch) -> list[pa.Array]:
         kept, removed, runs = [], [], []
-        for text, found in zip(texts, rows["_spans"]):
+        for text, found in zip(texts, rows[found_in]):
             if not found.is_valid:
                 kept.append(text), removed.append(0), runs.append(0)
                 continue
@@ -301,9 +311,9 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", column: str = "text") ->
             kept.append(b"".join(text[a:b] for a, b in zip([0, *ends], [*begins, len(text)])))
             removed.append(len(text) - len(kept[-1]))
             runs.append(len(begins))
-        return [pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(runs, pa.int64())]
+        return result(kept, removed, runs, rows[rows.schema.get_field_index(column)])
 
-    return append_columns(both, column, "kept binary, n_removed long, n_spans long", cut).drop("_doc", "_version", "_spans")
+    return append_columns(both, column, added, cut).drop(doc, version, found_in)
 
 
 def rewrite(df: DataFrame, key: str = "doc_id", column: str = "text", size: str = "n_chars") -> DataFrame:
@@ -313,11 +323,10 @@ def rewrite(df: DataFrame, key: str = "doc_id", column: str = "text", size: str
     of characters if there is such a column. Null texts stay null.
     """
 
-    def decode(kept: list[bytes], rows: pa.RecordBatch) -> list[pa.Array]:
-        old = rows[rows.schema.get_field_index(column)]
+    def decode(kept: list[bytes], removed: list[int], runs: list[int], old: pa.Array) -> list[pa.Array]:
         return [pa.array([k.decode("utf-8", "ignore") if t.is_valid else None for k, t in zip(kept, old)], pa.string())]
 
-    out = append_columns(remove_repeats(df, key, column), "kept", f"`{column}` string", decode)
+    out = _cut_out(df, key, column, f"`{column}` string", decode)
     if size in df.columns:
         out = out.withColumn(size, F.length(column).cast(df.schema[size].dataType))
     return out.select(df.columns)

@@ -56,7 +56,7 @@ def frequent_tokens(df: DataFrame, column: str, size: int, parts: int) -> tuple[
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, texts in text_slices(batch, "text", 16 << 20):
+            for _, texts in text_slices(batch, "text"):
                 values, _ = _token_sets(texts, size)
                 tokens, counts = np.unique(values[values < COUNTED], return_counts=True)
                 cut = np.searchsorted(tokens, np.arange((1 << bits) + 1, dtype=np.uint64) << np.uint64(48 - bits))
@@ -135,13 +135,16 @@ def _group(df: DataFrame, key: str, column: str, size: int, percent: int) -> Dat
     members = _members(rows, candidates, size)
 
     crowds = materialize(_crowds(shared))
-    links = materialize(_leader_links(crowds, members, percent))
-    links = materialize(links.unionByName(_within_blocks(_blocks(crowds, _components(candidates, links)), members, percent)))
+    links = candidates.sparkSession.createDataFrame([], "u long, v long")
+    groups = candidates.withColumn("component", F.col("node"))
+    if not crowds.isEmpty():
+        links, crowds = _leader_links(crowds, members, percent)
+        links = materialize(links.unionByName(_within_blocks(_blocks(crowds), members, percent)))
+        groups = _components(candidates, links)
     homes = crowds.select(F.col("node").alias("at"), "home")
     close = 100 * F.least("n", "m") >= percent * F.greatest("n", "m")
     away = F.col("home").isNull() | F.col("there").isNull() | (F.col("home") != F.col("there"))  # else compared in blocks
     for last in (False, True):
-        groups = _components(candidates, links)
         housed = materialize(groups.join(homes, F.col("node") == F.col("at"), "left").drop("at"))
         now = shared.join(housed, "node")
         mixed = now.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"))
@@ -158,9 +161,10 @@ def _group(df: DataFrame, key: str, column: str, size: int, percent: int) -> Dat
             apart = F.col("component") != F.col("far")
         pairs = few.join(other.toDF("token", "other", "m", "far", "there"), "token").where(apart & close & away)
         pairs = pairs.groupBy("node", "other", "n", "m").agg(F.count("*").alias("c")).where(_enough("c", "n", "m", percent))
-        found = _verified(materialize(pairs.select("node", "other")), members, percent)
-        links = materialize(links.unionByName(found))
-    groups = _components(candidates, links)
+        pairs = materialize(pairs.select("node", "other"))
+        if not pairs.isEmpty():
+            links = materialize(links.unionByName(_verified(pairs, members, percent)))
+            groups = _components(candidates, links)
     placed = described.drop("first").join(groups, "node", "left")
     return placed.select("id", "version", "n", F.coalesce("component", "node").alias("group"))
 
@@ -186,33 +190,39 @@ def _crowds(shared: DataFrame) -> DataFrame:
     return homes.join(crowded.select("home"), "home")
 
 
-def _leader_links(crowds: DataFrame, members: DataFrame, percent: int) -> DataFrame:
-    """Links of each crowd's most typical document, and of the most typical one not linked with it."""
-    left, links = crowds, []
-    for _ in range(2):
-        leaders = left.groupBy("home").agg(F.max(F.struct("common", "node")).alias("l")).select("home", F.col("l.node").alias("other"))
-        leaders = materialize(leaders)
+def _leader_links(crowds: DataFrame, members: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Links of each crowd's most typical document, and of the most typical one not linked with it.
+
+    Also returns the crowds with ``outside``: whether a member is linked with neither the leader that has
+    more links, nor with the other if both are in one component.
+    """
+    links = []
+    for turn in ("first", "second"):
+        left = crowds if turn == "first" else crowds.where(~F.col("first"))
+        leaders = materialize(left.groupBy("home").agg(F.max(F.struct("common", "node")).alias("l")).select("home", F.col("l.node").alias("other")))
         pairs = materialize(crowds.join(leaders, "home").where("node != other").select("node", "other"))
         links.append(materialize(_verified(pairs, members, percent)))
-        linked = links[-1].select(F.col("u").alias("node")).unionByName(leaders.select(F.col("other").alias("node")))
-        left = materialize(left.join(linked, "node", "left_anti"))
-    return links[0].unionByName(links[1])
+        linked = links[-1].select(F.col("u").alias("at")).unionByName(leaders.select(F.col("other").alias("at")))
+        crowds = materialize(crowds.join(linked, F.col("node") == F.col("at"), "left").withColumn(turn, F.col("at").isNotNull()).drop("at"))
+    number = lambda condition: F.count(F.when(condition, 1))
+    totals = crowds.groupBy(F.col("home").alias("of")).agg(
+        F.max(F.col("first") & F.col("second")).alias("one"), (number(F.col("first")) >= number(F.col("second"))).alias("more"), F.count("*").alias("c")
+    )
+    inside = F.when(F.col("one"), F.col("first") | F.col("second")).when(F.col("more"), F.col("first")).otherwise(F.col("second"))
+    placed = crowds.join(totals, F.col("home") == F.col("of")).select("node", "home", "c", (~inside).alias("outside"))
+    return links[0].unionByName(links[1]), materialize(placed)
 
 
-def _blocks(crowds: DataFrame, groups: DataFrame) -> DataFrame:
-    """(home, i, j, node): whom to compare in each crowd, so that all pairs of different components meet.
+def _blocks(crowds: DataFrame) -> DataFrame:
+    """(home, i, j, node): whom to compare in each crowd, so that all members meet those outside its main component.
 
-    Only members outside the crowd's main component are dealt against all others, ``BLOCK`` against
-    ``BLOCK``. A crowd in one component needs nothing, and few stragglers cost each member one comparison.
+    Only members outside are dealt against all others, ``BLOCK`` against ``BLOCK``. A crowd in one component
+    needs nothing, and few stragglers cost each member one comparison.
     """
-    placed = materialize(crowds.join(groups, "node").select("node", "home", "component"))
-    main = placed.groupBy("home").agg(F.mode("component").alias("main"), F.count("*").alias("c"))
-    placed = placed.join(main, "home").withColumn("outside", F.col("component") != F.col("main"))
-    sizes = placed.where("outside").groupBy("home").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("few"))
+    sizes = crowds.where("outside").groupBy(F.col("home").alias("of")).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("few"))
     deal = lambda blocks, seed: F.pmod(F.xxhash64("node", F.lit(seed)), F.col(blocks)).cast("int")
-    placed = placed.join(sizes, "home").withColumn("all", F.ceil(F.col("c") / BLOCK).cast("int"))
-    placed = placed.withColumn("own", deal("all", 1))
-    every = placed.select("home", F.col("own").alias("i"), F.explode(F.sequence(F.lit(0), F.col("few") - 1)).alias("j"), "node")
+    placed = crowds.join(sizes, F.col("home") == F.col("of")).withColumn("all", F.ceil(F.col("c") / BLOCK).cast("int"))
+    every = placed.select("home", deal("all", 1).alias("i"), F.explode(F.sequence(F.lit(0), F.col("few") - 1)).alias("j"), "node")
     outside = placed.where("outside").select("home", F.explode(F.sequence(F.lit(0), F.col("all") - 1)).alias("i"), deal("few", 2).alias("j"), "node")
     return every.unionByName(outside).distinct()
 

@@ -33,3 +33,31 @@ def test_planted_cases(spark, documents_of):
     for i, row in tables["token ids"].items():
         text = tables["benchmark passages"][i].text or ""
         assert row.decoded_sha256 == hashlib.sha256(text.encode()).hexdigest()
+
+
+def _all_stages(spark, docs, root):
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = spark.createDataFrame(stage(spark, docs, root).collect(), docs.schema)
+    return docs
+
+
+def test_repeated_rows_and_clashing_names(spark, documents_of):
+    """Made-up documents with columns named like those that the stages add."""
+    words = lambda seed: " ".join(random.Random(seed).choices([f"word{i}" for i in range(3000)], k=80))
+    rows = [(i, words(i)) for i in range(40)] + [(3, words(3)), (50, None), (50, None)]
+    labels = spark.createDataFrame([(i, 1, int(i < 2)) for i in range(10)], "doc_id long, quality int, toxic int")
+    root = documents_of(rows, labels=labels, benchmark=spark.createDataFrame([(1, "some other text")], "item_id long, text string"))
+    names = ["_id", "_version", "toxicity", "n_words", "hit_spans", "kept", "version", "repeat_doc"]
+    docs = spark.read.parquet(f"{root}/documents.parquet")
+    docs = docs.selectExpr("*", *[f"concat(doc_id, '{n}') as {n}" for n in names])
+    kept = _all_stages(spark, docs, root)
+    assert kept.columns == docs.columns
+    found = kept.collect()
+    assert sorted(r.doc_id for r in found) == [*range(2, 40), 50]  # the first two are labelled toxic
+    assert all(r[n] == f"{r.doc_id}{n}" for r in found for n in names)
+
+
+def test_empty_tables(spark, documents_of):
+    labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
+    root = documents_of([], labels=labels, benchmark=spark.createDataFrame([], "item_id long, text string"))
+    assert corpus_pipeline.run(spark, root).count() == 0
