@@ -4,6 +4,8 @@
 from which the next one starts. All stages but the last keep the columns of ``documents``.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,11 +13,17 @@ from affectlab.llm import bpe, contamination, repeats, similarity_join, toxicity
 from affectlab.llm.columns import documents, stored
 
 
+def _kept(docs: DataFrame, judge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The documents that ``judge`` keeps, with their own columns, also those named like a column that it adds."""
+    own = {c: c if c in ("doc_id", "text") else f"document {c}" for c in docs.columns}
+    return judge(docs.withColumnsRenamed(own)).select(*[F.col(f"`{name}`").alias(c) for c, name in own.items()])
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are more likely toxic than not, judged by a model trained on ``labels``."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     model = toxicity.fit(toxicity.labelled_sample(docs, labels))
-    return toxicity.score(docs, model).where("toxicity < 0.5").select(docs.columns)
+    return _kept(docs, lambda df: toxicity.score(df, model).where("toxicity < 0.5"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,8 +38,8 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
-    found = contamination.find_passages(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return found.where(F.size("hit_spans") == 0).select(docs.columns)
+    benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    return _kept(docs, lambda df: contamination.find_passages(df, benchmark).where(F.size("hit_spans") == 0))
 
 
 def encode_and_decode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,8 +47,7 @@ def encode_and_decode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     ``decoded_sha256`` is the digest of the text that the ids decode to, for comparison with the source.
     """
-    tokenizer = bpe.default_tokenizer()
-    both = bpe.decode(bpe.encode(docs.select("doc_id", "lang", "source", "text"), tokenizer).drop("text"), tokenizer)
+    both = bpe.encode_and_decode(docs.select("doc_id", "lang", "source", "text"), bpe.default_tokenizer())
     return both.select(
         "doc_id",
         "lang",
