@@ -147,17 +147,18 @@ def _group(df: DataFrame, key: str, column: str, size: int, percent: int) -> Dat
     for last in (False, True):
         housed = materialize(groups.join(homes, F.col("node") == F.col("at"), "left").drop("at"))
         now = shared.join(housed, "node")
-        mixed = now.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        now = materialize(now.join(mixed.where("low != high").select("token"), "token"))
         if last:
+            mixed = now.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+            now = materialize(now.join(materialize(mixed.where("low != high").select("token")), "token"))
             main = now.groupBy("token").agg(F.mode("component").alias("main"))
             few = now.join(main, "token").where("component != main")
             other = now.select("token", "node", "n", "component", "home")
             apart = (F.col("far") == F.col("main")) | (F.col("component") < F.col("far"))
         else:
             few = now
-            leader = F.min(F.struct(F.xxhash64("node"), "node", "n", "component", "home"))
-            other = now.groupBy("token").agg(leader.alias("l")).select("token", "l.node", "l.n", "l.component", "l.home")
+            leader = F.min(F.struct(F.xxhash64("node"), "node", "n", "component", "home")).alias("l")
+            mixed = now.groupBy("token").agg(leader, F.min("component").alias("low"), F.max("component").alias("high"))
+            other = mixed.where("low != high").select("token", "l.node", "l.n", "l.component", "l.home")
             apart = F.col("component") != F.col("far")
         pairs = few.join(other.toDF("token", "other", "m", "far", "there"), "token").where(apart & close & away)
         pairs = pairs.groupBy("node", "other", "n", "m").agg(F.count("*").alias("c")).where(_enough("c", "n", "m", percent))
