@@ -1,9 +1,10 @@
 """Main text of web pages: boosted trees judge the nodes of a page, a tree search keeps them consistent.
 
-Every block element is a node. The trees estimate from its tag, the words in its attributes and
-those above it, its depth, its place among its siblings and the density of its text whether main text
-lies in it. The search then keeps the best part of the page that hangs together: a node can only be
-kept below kept ones, so nothing inside a rejected menu comes back.
+Every block element is a node. The trees estimate from its tag, its depth, its place and size among its
+siblings, the density of its text and links, and the hashed words of its attributes whether main text
+lies in it. What an attribute word speaks for is learned as well; many pages have none that tell
+anything, so the trees also learn from layouts without. The search then keeps the best part of the page
+that hangs together: a node can only be kept below kept ones, so nothing inside a rejected menu comes back.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import html
 import random
 import re
+import zlib
 from dataclasses import dataclass, field
 from functools import lru_cache
 
@@ -22,11 +24,13 @@ from pyspark.sql import functions as F
 from affectlab.llm.boosting import BoostedTrees, fit_boosted
 from affectlab.llm.columns import append_columns
 
-TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*+[^>]*)>|<[!?/][^>]*>|<[a-zA-Z/!?][^<>]*\Z""", re.S)
+TAG = re.compile(r"""<!--(?:-?>|.*?(?:--!?>|\Z))|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*+[^>]*)>|<[!?/][^>]*>|<[a-zA-Z/!?][^<>]*\Z""", re.S)
 NAMES = re.compile(r"""(?:class|id|role|itemprop|aria-label)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 WORD = re.compile(r"[a-z]+")
 # Elements whose content is never text of the page.
 HIDDEN = {"script", "style", "head", "template", "noscript", "textarea", "select", "svg", "iframe", "object", "math", "button"}
+# Elements whose content has no markup: only their own closing tag ends them.
+RAW = {tag: re.compile(rf"</{tag}(?=[\s/>])", re.I) for tag in ("script", "style", "textarea", "title", "iframe", "xmp")}
 # Elements that begin and end a block of text.
 BLOCKS = set(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4"
@@ -37,14 +41,8 @@ BREAKS = {"br", "hr", "img", "input", "wbr"}
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 GROUPS = ("p pre blockquote", "h1 h2 h3 h4 h5 h6", "li dt dd", "ul ol dl menu", "td th tr table tbody thead", "div section", "article main", "nav", "header hgroup", "footer", "aside", "form fieldset", "body html")
 GROUP_OF = {tag: i for i, tags in enumerate(GROUPS) for tag in tags.split()}
-# Words in class names and ids of parts around the main text, and of the main text itself.
-AROUND = set(
-    "ad ads advert advertisement advertising author banner bar breadcrumb breadcrumbs byline comment comments cookie cookies"
-    " consent copyright discussion disqus dialog footer form gdpr header login masthead menu meta modal nav navbar navigation"
-    " newsletter notice notification pager pagination pop popup promo promoted recommended related replies reply respond search share"
-    " sharing sidebar signup skip social sponsor sponsored subscribe subscription tags teaser toolbar topbar widget alert".split()
-)
-MAIN = set("article blog body content entry main page post story text articlebody prose copy".split())
+ATTRIBUTE_SLOTS = 4096
+LETTERS = "aeiouklmnrst"
 
 
 @dataclass
@@ -53,12 +51,17 @@ class Page:
 
     parents: list[int] = field(default_factory=lambda: [-1])
     tags: list[str] = field(default_factory=lambda: ["html"])
-    around: list[int] = field(default_factory=lambda: [0])
-    main: list[int] = field(default_factory=lambda: [0])
+    names: list[list[int]] = field(default_factory=lambda: [[]])
     blocks: list[tuple[int, str]] = field(default_factory=list)
     sizes: list[tuple[int, int, int]] = field(default_factory=list)
 
 
+@lru_cache(maxsize=1 << 16)
+def _slots(attributes: str) -> list[int]:
+    """Hashed words of an element's class, id, role and label."""
+    return [zlib.crc32(w.encode()) % ATTRIBUTE_SLOTS for w in sorted(set(WORD.findall(" ".join(NAMES.findall(attributes)).lower())))]
+
+
 def parse(source: str) -> Page:
     """Read a page leniently: unclosed, unknown and cut-off tags are common."""
     page, stack, run, links, in_link, at = Page(), [0], [], 0, 0, 0
@@ -73,7 +76,7 @@ def parse(source: str) -> Page:
         run.clear()
         links = 0
 
-    for match in TAG.finditer(source):
+    while match := TAG.search(source, at):
         if not hidden and match.start() > at:
             run.append(source[at : match.start()])
             links += in_link and match.start() - at
@@ -81,12 +84,17 @@ def parse(source: str) -> Page:
         if not match[2]:
             continue
         tag, closing = match[2].lower(), bool(match[1])
+        if tag in RAW and not closing:
+            end = RAW[tag].search(source, at)
+            at = end.start() if end else len(source)
+            if hidden:
+                continue
         if hidden:
-            hidden = None if closing and tag == hidden or hidden == "head" and tag == "body" else hidden
+            hidden = None if closing and tag == hidden or hidden == "head" and not closing and tag in BLOCKS else hidden
             if hidden or closing:
                 continue
         if tag in HIDDEN:
-            hidden = None if closing or match[3].endswith("/") else tag
+            hidden = None if closing or match[3].endswith("/") and tag not in RAW else tag
         elif tag == "a":
             in_link = 0 if closing else 1
         elif tag in BREAKS:
@@ -102,11 +110,9 @@ def parse(source: str) -> Page:
             top = page.tags[stack[-1]]
             if len(stack) > 1 and (top == "p" or top in CLOSED_BY.get(tag, ())):
                 stack.pop()
-            names = set(WORD.findall(" ".join(NAMES.findall(match[3])).lower())) if match[3] else ()
             page.parents.append(stack[-1])
             page.tags.append(tag)
-            page.around.append(len(AROUND.intersection(names)))
-            page.main.append(len(MAIN.intersection(names)))
+            page.names.append(_slots(match[3]) if match[3] and len(match[3]) < 1000 else [])
             stack.append(len(page.parents) - 1)
     if not hidden:
         run.append(source[at:])
@@ -114,91 +120,133 @@ def parse(source: str) -> Page:
     return page
 
 
-def features(page: Page) -> np.ndarray:
-    """One row per element: kinds of tag and attribute words here and above, place, size and density."""
+def features(page: Page, speaks_for: np.ndarray) -> np.ndarray:
+    """One row per element: kind of tag, what attribute words here and above speak for, place, size and density."""
     n = len(page.parents)
-    text, links, runs, below = [0] * n, [0] * n, [0] * n, [1] * n
+    text, links, runs, below, direct = [0] * n, [0] * n, [0] * n, [1] * n, [0] * n
     for node, size, linked in page.sizes:
         text[node] += size
         links[node] += linked
         runs[node] += 1
-    children = [0] * n
+        direct[max(0, page.parents[node])] += size - linked
+    children, largest = [0] * n, [0] * n
     for i in range(n - 1, 0, -1):
         p = page.parents[i]
         for column in (text, links, runs, below):
             column[p] += column[i]
         children[p] += 1
-    rows, seen, depth, above, inside = [], [0] * n, [0] * n, [0] * n, [0] * n
+        if not largest[p] or text[i] - links[i] >= text[largest[p]] - links[largest[p]]:
+            largest[p] = i
+    # The element whose children hold most of the running text, and everything above it.
+    carrier = max(range(n), key=direct.__getitem__)
+    holds, node = [0] * n, carrier
+    while node >= 0:
+        holds[node], node = 1, page.parents[node]
+    rows, seen, depth, low, high, kinds = [], [0] * n, [0] * n, [0.0] * n, [0.0] * n, [0] * n
     for i in range(n):
         p, group = page.parents[i], GROUP_OF.get(page.tags[i], 5)
-        bad = page.around[i] > 0 or 7 <= group <= 11
-        good = page.main[i] > 0 or group == 6
+        own = [speaks_for[slot] for slot in page.names[i]]
+        least, most = min(own, default=0.0), max(own, default=0.0)
+        low[i], high[i], kinds[i] = min(0.0, least), max(0.0, most), 1 << group if group > 5 else 0
         if i:
-            depth[i], above[i], inside[i] = depth[p] + 1, above[p] or bad, inside[p] or good
+            depth[i], low[i], high[i], kinds[i] = depth[p] + 1, min(low[p], low[i]), max(high[p], high[i]), kinds[p] | kinds[i]
             seen[p] += 1
+            if holds[p] == 2 or p == carrier:
+                holds[i] = 2
         whole, size = max(1, text[0]), text[i]
+        top = largest[p] if i else 0
         rows.append((
-            group, page.around[i], page.main[i], bad, good, above[i], inside[i], depth[i],
-            seen[p] / children[p] if i else 1, children[p] if i else 1, np.log1p(size), size / whole,
-            size / max(1, text[p]) if i else 1, links[i] / max(1, size), size / max(1, runs[i]), runs[i], below[i] / (size + 1), children[i],
+            group, least, most, low[i], high[i], bool(kinds[i] & 0b111110000000), bool(kinds[i] & 1 << 6), holds[i], depth[i],
+            seen[p] / children[p] if i else 1, children[p] if i else 1, children[p] - seen[p] if i else 0, (i > top) - (i < top),
+            np.log1p(size), size / whole, size / max(1, text[p]) if i else 1, size / max(1, text[top]),
+            links[i] / max(1, size), size / max(1, runs[i]), runs[i], below[i] / (size + 1), children[i],
         ))
     return np.array(rows, float)
 
 
-def made_up_page(rng: random.Random) -> tuple[str, set[int]]:
+def made_up_page(rng: random.Random) -> str:
     """A random layout for training, with marks in the text of its main part.
 
-    Layouts vary in their elements, their class names and in how much text their parts have.
+    Layouts vary in their elements, their class names and in how much text their parts have. Some have
+    class names that tell nothing or none at all, and some of these consist of plain ``div`` elements.
     """
+    telling, plain = rng.random() < 0.6, rng.random() < 0.35
+
     def words(low, high, mark=""):
         return " ".join([mark + "word"] + ["word" * rng.randint(1, 2) for _ in range(rng.randint(low, high))]) + rng.choice([".", ".", ""])
 
     def name(options):
-        return f' class="{rng.choice(options)}"' if rng.random() < 0.85 else f' id="{rng.choice(options)}"'
-
-    def links(low=3, high=9):
-        return "<ul>" + "".join(f'<li><a href="/x">{words(0, 2)}</a></li>' for _ in range(rng.randint(low, high))) + "</ul>"
-
-    around, main = sorted(AROUND), ["article", "post-content", "entry-content", "main", "story", "content", "article-body"]
-    parts = [
-        lambda: f"<nav>{links()}</nav>",
-        lambda: f"<div{name(['menu', 'nav', 'navbar'])}>{links()}</div>",
-        lambda: f"<header><p>{words(1, 8)}</p>{links(0, 4)}</header>",
-        lambda: f"<aside><h3>{words(1, 3)}</h3><p>{words(3, 40)}</p>{links(0, 5)}</aside>",
-        lambda: f"<div{name(around)}>{words(3, 30)}</div>",
-        lambda: f"<section{name(around)}><p>{words(5, 40)}</p></section>",
+        if not telling or rng.random() < 0.1:
+            options = "".join(rng.choices(LETTERS, k=6)) if rng.random() < 0.5 else ""
+        word = rng.choice(options.split() or [""])
+        return rng.choice([f' class="{word}"', f' class="{word} {"".join(rng.choices(LETTERS, k=5))}"', f' id="{word}"']) if word else ""
+
+    def element(tag, options, inner):
+        tag = "div" if plain else tag
+        return f"<{tag}{name(options)}>{inner}</{tag}>"
+
+    def links(low=2, high=9):
+        items = [f'<a href="/x">{words(0, 2)}</a>' for _ in range(rng.randint(low, high))]
+        return rng.choice(["", " ", " | "]).join(items) if rng.random() < 0.4 else "<ul>" + "".join(f"<li>{i}</li>" for i in items) + "</ul>"
+
+    def comments():
+        kind, each = rng.choice(["div", "section", "ol"]), rng.choice(["div", "li", "article"])
+        entries = "".join(f'<{each} class="{rng.choice(["comment", "reply"])}"><p>{words(4, 50)}</p></{each}>' for _ in range(rng.randint(1, 6)))
+        return f'<{kind} class="{rng.choice(["comments", "replies", "discussion", "comment-list"])}">{entries}</{kind}>'
+
+    before = [
+        lambda: element("nav", "menu nav navigation links", links()),
+        lambda: element("div", "menu navbar tabs", links()),
+        lambda: element("header", "header top", rng.choice([words(0, 4), f"<p>{words(1, 8)}</p>{links(1, 4)}", f'<a href="/">{words(0, 2)}</a>'])),
+    ]
+    around = [
+        lambda: element("aside", "sidebar related more", f"<h3>{words(1, 3)}</h3>{links(2, 6)}"),
+        lambda: element("div", "ad ads banner sponsored promo", words(3, 25)),
+        lambda: element("div", "cookie notice consent alert newsletter", rng.choice([words(3, 25), f"<p>{words(3, 25)}</p>"])),
+        lambda: element("div", "share social tags", links(2, 5)),
         lambda: f"<form><label>{words(0, 3)}</label><p>{words(2, 12)}</p></form>",
-        lambda: f"<footer>{words(3, 25)}</footer>",
     ]
-    comments = lambda: f"<{(t := rng.choice(['div', 'section', 'ol']))}{name(['comments', 'comment-list', 'replies', 'discussion'])}>" + "".join(
-        f"<{(u := rng.choice(['div', 'li', 'article']))}{name(['comment', 'reply'])}><p>{words(4, 50)}</p></{u}>" for _ in range(rng.randint(1, 6))
-    ) + f"</{t}>"
+    after = [lambda: element("footer", "footer bottom copyright", rng.choice(["", links(1, 4)]) + rng.choice([words(1, 14), f"<p>{words(1, 14)}</p>"]))]
+    if telling and not plain:  # only their names or elements tell these from an article
+        around.append(lambda: f'<aside{name("sidebar about author")}><h3>{words(1, 3)}</h3><p>{words(3, 40)}</p></aside>')
     body = []
-    for k in range(rng.randint(1, 14)):
-        kind = rng.choice(["p"] * 8 + ["h2", "li", "blockquote", "div", "td"])
-        text = words(0 if rng.random() < 0.2 else 5, 90, "\x01")
+    paragraph = "div" if plain and rng.random() < 0.3 else "p"
+    for k in range(rng.randint(1 if not plain else 2, 14)):
+        kind = rng.choice([paragraph] * 8 + ["h2", "li", "blockquote", "div", "td"])
+        text = words(0 if rng.random() < 0.2 and k else 5, 90, "\x01")
         body.append({"li": f"<ul><li>{text}</li></ul>", "td": f"<table><tr><td>{text}</td></tr></table>"}.get(kind, f"<{kind}>{text}</{kind}>"))
-        if rng.random() < 0.08:
-            body.append(rng.choice(parts[3:7])())
+        if telling and rng.random() < 0.08:
+            body.append(rng.choice(around)())
     inner = f"<h1>{words(2, 9, chr(1))}</h1>" + "".join(body)
     if rng.random() < 0.3:
         inner += comments()
-    shape = rng.random()
-    element = "article" if shape < 0.45 else "main" if shape < 0.6 else "div"
-    article = f"<{element}{name(main) if element == 'div' or rng.random() < 0.3 else ''}>{inner}</{element}>"
-    before, after = [p() for p in rng.sample(parts, rng.randint(0, 4))], [p() for p in rng.sample(parts, rng.randint(0, 4))]
+    shape = "div" if plain else rng.choice(["article"] * 3 + ["main"] + ["div"] * 3)
+    page = "".join(p() for p in rng.sample(before, rng.randint(0, 3)) + rng.sample(around, rng.randint(0, 2)))
+    page += f"<{shape}{name('article post content entry story main text') if shape == 'div' or rng.random() < 0.3 else ''}>{inner}</{shape}>"
     if rng.random() < 0.35:
-        after.insert(0, comments())
-    page = "".join(before) + article + "".join(after)
+        page += comments()
+    page += "".join(p() for p in rng.sample(around, rng.randint(0, 2)) + after[: rng.random() < 0.8])
     for _ in range(rng.randint(0, 2)):
-        page = f"<div{name(['page', 'wrapper', 'container', 'site']) if rng.random() < 0.7 else ''}>{page}</div>"
+        page = f"<div{name('page wrapper container site')}>{page}</div>"
     return f"<html><body>{page}</body></html>"
 
 
+@dataclass
+class Extractor:
+    """What each hashed attribute word speaks for, in log-odds, and the trees."""
+
+    speaks_for: np.ndarray
+    trees: BoostedTrees
+
+
 @lru_cache(maxsize=2)
-def train(pages: int = 1500, seed: int = 7) -> BoostedTrees:
-    """Trees that tell whether an element holds main text, from ``pages`` made-up layouts."""
-    rng, rows, labels = random.Random(seed), [], []
+def train(pages: int = 2400, seed: int = 7) -> Extractor:
+    """Learn which elements hold main text from ``pages`` made-up layouts.
+
+    Attribute words are weighed on one half and the trees fitted on the other, so that they trust
+    these words no more than they deserve.
+    """
+    rng, read = random.Random(seed), []
     for _ in range(pages):
         page = parse(made_up_page(rng))
         label = np.zeros(len(page.parents))
@@ -206,9 +254,14 @@ def train(pages: int = 1500, seed: int = 7) -> BoostedTrees:
             while "\x01" in text and node >= 0 and not label[node]:
                 label[node] = 1
                 node = page.parents[node]
-        rows.append(features(page))
-        labels.append(label)
-    return fit_boosted(np.concatenate(rows), np.concatenate(labels))
+        read.append((page, label))
+    counts = np.zeros((2, ATTRIBUTE_SLOTS))
+    for page, label in read[::2]:
+        for names, main in zip(page.names, label):
+            counts[int(main), names] += 1
+    speaks_for = np.log((counts[1] + 5) / (counts[0] + 5))
+    rows = np.concatenate([features(page, speaks_for) for page, _ in read[1::2]])
+    return Extractor(speaks_for, fit_boosted(rows, np.concatenate([label for _, label in read[1::2]]), trees=60, depth=5))
 
 
 def kept_blocks(page: Page, log_odds: np.ndarray) -> list[str]:
@@ -223,21 +276,21 @@ def kept_blocks(page: Page, log_odds: np.ndarray) -> list[str]:
     return [text for node, text in page.blocks if kept[node]]
 
 
-def extract(sources: list[bytes], trees: BoostedTrees) -> list[str]:
+def extract(sources: list[bytes], extractor: Extractor) -> list[str]:
     """Main text of each page: blocks in page order, joined by an empty line."""
     pages = [parse(s.decode("utf-8", "replace")) for s in sources]
-    rows = [features(p) for p in pages]
-    odds = np.split(trees.log_odds(np.concatenate(rows)), np.cumsum([len(r) for r in rows])[:-1])
+    rows = [features(p, extractor.speaks_for) for p in pages]
+    odds = np.split(extractor.trees.log_odds(np.concatenate(rows)), np.cumsum([len(r) for r in rows])[:-1])
     return ["\n\n".join(kept_blocks(p, o)) for p, o in zip(pages, odds)]
 
 
-def add_main_text(df: DataFrame, column: str = "html", text: str = "text", trees: BoostedTrees | None = None) -> DataFrame:
+def add_main_text(df: DataFrame, column: str = "html", text: str = "text", extractor: Extractor | None = None) -> DataFrame:
     """Add the main text of the pages in ``column``; it replaces a column of that name.
 
     Null and empty pages, and pages without main text, get an empty text. White space within a block
     is one space, character references are decoded.
     """
-    shared = df.sparkSession.sparkContext.broadcast(trees or train())
+    shared = df.sparkSession.sparkContext.broadcast(extractor or train())
 
     def compute(sources: list[bytes], rows: pa.RecordBatch) -> list[pa.Array]:
         return [pa.array(extract(sources, shared.value), pa.string())]

@@ -30,6 +30,30 @@ def test_unseen_layouts():
     assert right >= 190
 
 
+def test_scripts_hide_only_themselves():
+    """Comparisons and comment marks inside a script neither end it late nor swallow what follows."""
+    whole = " ".join(LONG.split())
+    for script in ("for (i = 0; i<n; i++) go();", "if (a<b) s = 'x'", 's = "<!--"', 's = "<div>"'):
+        source = f"<html><body><article><p>{LONG}</p><script>{script}</script><p>{LONG}</p><style>a<b</style><p>End.</p></article></body></html>"
+        assert extract([source.encode()], train()) == [f"{whole}\n\n{whole}\n\nEnd."]
+    assert extract([f"<head><title>T</title><!--><p>{LONG}</p>".encode()], train()) == [whole]
+
+
+def test_layouts_without_telling_names():
+    """Plain ``div`` elements: link density, size and place tell the menu and the copyright line from the text."""
+    whole = " ".join(LONG.split())
+    menu, end = '<a href="/">Home</a> <a href="/n">News</a> <a href="/c">Contact</a>', "\u00a9 2024 Site. All rights reserved."
+    listed = "<ul><li><a href='/'>Home</a></li><li><a href='/n'>News</a></li></ul>"
+    text = f"<h1>A headline</h1><p>{LONG}</p><p>Short one.</p><p>{LONG}</p>"
+    for page in (
+        f"<div>{menu}</div><div>{text}</div><div>{end}</div>",
+        f'<div class="x1"><div class="x2">{listed}</div><div class="x3">{text}</div><div class="x4"><p>{end}</p></div></div>',
+        f"<div>{listed}</div><div><div>{text}</div></div><div>{end}</div>",
+    ):
+        got = extract([f"<html><body>{page}</body></html>".encode()], train())
+        assert got == [f"A headline\n\n{whole}\n\nShort one.\n\n{whole}"]
+
+
 def test_odd_pages(spark, tmp_path):
     rows = [(1, "u", None), (2, None, ""), (2, None, ""), (3, "u", "<p"), (4, "u", "<article><p>" + "word " * 100000), (5, "u", "<nav><a href='x'>menu</a></nav>"), (None, "u", PAGE)]
     df = spark.createDataFrame(rows, "page_id long, url string, html string")
