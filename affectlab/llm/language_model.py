@@ -17,6 +17,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -63,17 +64,22 @@ class Tokens:
         self.frequent = lexicon.place(self.hashes)
         single = np.where(self.frequent >= 0, lexicon.single[self.frequent], 0) if len(lexicon.words) else 0
         self.word_classes = np.where(single > 0, single, 1 + SINGLE + lexicon.groups[self.shapes])
-        n = len(self.hashes) + len(texts)
         at = np.arange(len(self.hashes)) + self.words
         self.text = np.repeat(np.arange(len(texts)), words.counts + 1)
-        self.classes = np.zeros(n, np.int64)
+        self.classes = np.zeros(len(self.text), np.int64)
         self.classes[at] = self.word_classes
+        self._at, self._place = at, words.first[:-1] + np.arange(len(texts))
+
+    @cached_property
+    def rows(self) -> np.ndarray:
+        """The feature rows of every token, from the words before it."""
+        n = len(self.text)
         history = np.ones(n, np.uint64)
-        history[at] = self.hashes
-        place = np.arange(n) - (words.first[:-1] + np.arange(len(texts)))[self.text]
+        history[self._at] = self.hashes
+        place = np.arange(n) - self._place[self.text]
         back = [np.where(place >= k, np.concatenate((np.zeros(k, np.uint64), history[: n - k]))[:n], np.uint64(2)) for k in (1, 2, 3)]
         parts = (back[0], back[0] + mix(back[1]), mix(back[1]) + np.uint64(3), mix(back[2]) + np.uint64(4))
-        self.rows = np.stack([mix(p * _K + np.uint64(i)) >> np.uint64(64 - ROW_BITS) for i, p in enumerate(parts)], 1).astype(np.int64)
+        return np.stack([mix(p * _K + np.uint64(i)) >> np.uint64(64 - ROW_BITS) for i, p in enumerate(parts)], 1).astype(np.int64)
 
 
 def _odds(weights: np.ndarray, bias: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -86,11 +92,16 @@ def _odds(weights: np.ndarray, bias: np.ndarray, rows: np.ndarray) -> np.ndarray
     return z
 
 
+def _totals(values: np.ndarray) -> np.ndarray:
+    """Sum of every row, as a matrix product, which is faster."""
+    return values @ np.ones(values.shape[1], values.dtype)
+
+
 def _log_probability(weights: np.ndarray, bias: np.ndarray, rows: np.ndarray, classes: np.ndarray) -> np.ndarray:
     """Log-probability of one class for each row of features."""
     z = _odds(weights, bias, rows)
     own = z[np.arange(len(classes)), classes]
-    return own - np.log(np.exp(z, out=z).sum(axis=1))
+    return own - np.log(_totals(np.exp(z, out=z)))
 
 
 def _training(ids: pa.Array) -> np.ndarray:
@@ -217,12 +228,13 @@ def _step(weights: np.ndarray, used: np.ndarray, bias: np.ndarray, rows: np.ndar
     """One gradient step; rows used often move less."""
     slope = _odds(weights, bias, rows)
     np.exp(slope, out=slope)
-    slope /= -slope.sum(axis=1, keepdims=True)
+    slope *= (-1 / _totals(slope))[:, None]
     slope[np.arange(len(classes)), classes] += 1
     row, count, total = _row_sums(rows, slope)
     used[row] += count
     total *= (0.35 / np.sqrt(used[row] * count))[:, None].astype(np.float32)
-    weights[row] += total
+    total += weights.take(row, axis=0)
+    weights[row] = total
 
 
 def _row_sums(rows: np.ndarray, slope: np.ndarray, often: int = 20) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -231,14 +243,16 @@ def _row_sums(rows: np.ndarray, slope: np.ndarray, often: int = 20) -> tuple[np.
     Rows with more than ``often`` occurrences are summed by one matrix product, the others by whole
     columns of first, second and further occurrences.
     """
-    flat = rows.reshape(-1)
+    flat = rows.reshape(-1).astype(np.uint16)  # short numbers are sorted digit by digit
     order = np.argsort(flat, kind="stable")
-    first = np.flatnonzero(np.append(True, np.diff(flat[order]) > 0))
+    ranked = flat[order]
+    first = np.flatnonzero(np.append(True, ranked[1:] != ranked[:-1]))
     count = np.diff(np.append(first, len(flat)))
     token = order // rows.shape[1]
-    falling = np.argsort(-count, kind="stable")
-    first, count = first[falling], count[falling]
-    more = np.searchsorted(-count, -np.arange(often + 1))  # rows with more than 0, 1, ... occurrences
+    capped = np.minimum(count, often + 1).astype(np.uint8)
+    falling = np.argsort(often + 1 - capped, kind="stable")
+    first, count, capped = first[falling], count[falling], capped[falling]
+    more = np.cumsum(np.bincount(capped, minlength=often + 2)[::-1])[::-1][1:]  # rows with more than 0, 1, ... occurrences
     hot = more[often]
     total = np.empty((len(first), slope.shape[1]), slope.dtype)
     total[hot:] = slope.take(token[first[hot:]], axis=0)
@@ -248,7 +262,7 @@ def _row_sums(rows: np.ndarray, slope: np.ndarray, often: int = 20) -> tuple[np.
         at = np.repeat(first[:hot] - np.cumsum(count[:hot]) + count[:hot], count[:hot]) + np.arange(count[:hot].sum())
         times = np.bincount(np.repeat(np.arange(hot), count[:hot]) * len(slope) + token[at], minlength=hot * len(slope))
         total[:hot] = times.reshape(hot, -1).astype(slope.dtype) @ slope
-    return flat[order[first]], count, total
+    return ranked[first].astype(np.int64), count, total
 
 
 def score_texts(df: DataFrame, key: str = "doc_id", column: str = "text") -> DataFrame:

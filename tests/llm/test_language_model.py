@@ -5,7 +5,9 @@ import random
 import zlib
 from collections import Counter
 
-from affectlab.llm.language_model import score_documents
+import numpy as np
+
+from affectlab.llm.language_model import _row_sums, score_documents
 
 
 def _base(rows):
@@ -48,3 +50,15 @@ def test_word_three_back_predicts_frequent_words(spark, documents_of):
     held = [r for r in score_documents(spark, documents_of(rows)).collect() if r.held_out]
     gain = sum(r.score - r.base_score for r in held) / sum(r.n_tokens for r in held)
     assert gain > 0.9, gain
+
+
+def test_gradient_sums_by_row():
+    """Rows used once, some times and very often get the plain sum of their occurrences."""
+    draw = np.random.default_rng(3)
+    for high in (2, 40, 16384):
+        rows, slope = draw.integers(0, high, (500, 4)), draw.random((500, 7)).astype(np.float32)
+        expected = np.zeros((high, 7))
+        np.add.at(expected, rows.reshape(-1), np.repeat(slope, 4, axis=0))
+        row, count, total = _row_sums(rows, slope)
+        assert len(set(row.tolist())) == len(row) and (count == np.bincount(rows.reshape(-1), minlength=high)[row]).all()
+        assert count.sum() == rows.size and np.allclose(total, expected[row], rtol=1e-4)
