@@ -2,7 +2,7 @@
 
 import pandas as pd
 
-from affectlab.operators import blocks, words
+from affectlab.operators import blocks, votes, words
 
 SCORES = [("a", "good", 1.0), ("a", "good", 3.0), ("a", "bad", -1.0), ("b", "good", 5.0), ("", "good", 9.0)]
 
@@ -26,3 +26,9 @@ def test_scores_of_messages(spark):
     messages = _messages(spark, [(1, "joy", ["a", "b", "a"]), (2, None, ["b", "z"]), (3, "joy", []), (4, "joy", None), (5, "joy", ["z"])])
     got = {(r.msg_id, r.feeling, r.lexical_resource): (r.matched, r.mean_score) for r in words.message_affect_scores(messages, scores).collect()}
     assert got == {(1, "joy", "good"): (3, 3.0), (1, "joy", "bad"): (2, -1.0), (2, None, "good"): (1, 5.0)}
+
+
+def test_messages_without_known_words_keep_their_row(spark):
+    shares = spark.createDataFrame([("Joy", "q", 0.1)], "feeling string, lemma string, percentage double")
+    got = votes.emotions_of_messages(_messages(spark, [(1, "joy", ["z"]), (2, None, None)]), shares).collect()
+    assert sorted((r.msg_id, r.feeling, r.lexicon_feeling, r.matched, r.score) for r in got) == [(1, "joy", None, 0, None), (2, None, None, 0, None)]
