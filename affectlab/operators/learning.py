@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from affectlab.runtime import materialize
+from affectlab.operators import blocks
 
 
 def train_and_label(
@@ -32,44 +33,42 @@ def train_and_label(
 
 
 def infer_word_emotions(word_rows: DataFrame, lemmas: DataFrame) -> DataFrame:
+    """As ``emotions_of_unlisted_words``, with the words given as rows (msg_id, word), one per occurrence."""
+    return emotions_of_unlisted_words(word_rows.groupBy("msg_id").agg(F.collect_list("word").alias("words")), lemmas)
+
+
+def emotions_of_unlisted_words(messages: DataFrame, lemmas: DataFrame) -> DataFrame:
     """Assign each message word that no word list contains to a lexicon emotion.
 
     For an unlisted word w and a lexicon emotion F, ``cooccurrences`` is the number of
     tokens that are lemmas of F in the messages holding w (summed over those messages).
     The word goes to the emotion with the most co-occurrences (ties to the smaller
     name); ``share`` is that emotion's part of all of w's co-occurrences and
-    ``messages`` the number of messages holding w. Per-message emotion counts are
-    computed once and joined to the words, so no word pairs are formed.
+    ``messages`` the number of messages holding w. Emotions are counted once per message
+    and added up within each block of messages, so no word pairs are formed.
     """
-    # stored, because adaptive execution splits a very common word only in joins of plain tables
-    listed = materialize(lemmas.select(F.col("lemma").alias("word"), F.col("feeling").alias("lexicon_feeling")).distinct())
-    # read by two branches below: computed once
-    word_rows = materialize(word_rows.select("msg_id", "word"))
-    per_msg = (
-        word_rows.join(listed, "word")
-        .groupBy("msg_id", "lexicon_feeling")
-        .agg(F.count("*").alias("hits"))
-    )
-    unlisted = (
-        word_rows.select("msg_id", "word")
-        .distinct()
-        .join(listed.select("word"), "word", "left_anti")
+    listed = lemmas.select(F.col("lemma").alias("word"), F.col("feeling").alias("item"), F.lit(1.0).alias("value")).distinct()
+    parts = blocks.with_entries(messages.select("words"), listed, _cooccurrences, "word string, feeling string, hits long, messages long")
+    sums = parts.groupBy("word", "feeling").agg(F.sum("hits").alias("hits"), F.sum("messages").alias("messages"))
+    place = F.when(F.col("hits") > 0, F.struct(-F.col("hits"), "feeling"))
+    words = sums.groupBy("word").agg(
+        F.min_by(F.struct("feeling", "hits"), place).alias("best"), F.sum("hits").alias("all"), F.sum("messages").alias("messages")
     )
-    messages = unlisted.groupBy("word").agg(F.count("*").alias("messages"))
-    co = unlisted.join(per_msg, "msg_id").groupBy("word", "lexicon_feeling").agg(
-        F.sum("hits").alias("cooccurrences")
-    )
-    totals = co.groupBy("word").agg(F.sum("cooccurrences").alias("_all"))
-    w = Window.partitionBy("word").orderBy(F.col("cooccurrences").desc(), F.col("lexicon_feeling").asc())
-    best = co.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1)
-    return (
-        best.join(totals, "word")
-        .join(messages, "word")
-        .select(
-            "word",
-            F.col("lexicon_feeling").alias("feeling"),
-            F.col("cooccurrences").cast("bigint").alias("cooccurrences"),
-            (F.col("cooccurrences") / F.col("_all")).alias("share"),
-            F.col("messages").cast("bigint").alias("messages"),
-        )
+    return words.where(F.col("all") > 0).select(
+        "word",
+        "best.feeling",
+        F.col("best.hits").alias("cooccurrences"),
+        (F.col("best.hits") / F.col("all")).alias("share"),
+        "messages",
     )
+
+
+def _cooccurrences(block: pd.DataFrame, listed: pd.DataFrame) -> pd.DataFrame:
+    """(word, feeling, hits, messages) of the unlisted words; the number of messages has a row of its own."""
+    unlisted = blocks.occurrences(block).drop_duplicates()
+    unlisted = unlisted[~unlisted["word"].isin(listed["word"])]
+    pairs = unlisted.merge(blocks.item_sums(block, listed), on="at")
+    hits = pairs.groupby(["word", "item"], as_index=False, dropna=False).agg(hits=("matched", "sum")).assign(messages=0)
+    counts = unlisted.groupby("word", as_index=False).agg(messages=("at", "size")).assign(item=None, hits=0)
+    columns = ["word", "item", "hits", "messages"]
+    return pd.concat([hits[columns].astype({"item": object}), counts[columns]]).set_axis(["word", "feeling", "hits", "messages"], axis=1)
