@@ -17,7 +17,9 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -248,7 +250,7 @@ def _within_blocks(dealt: DataFrame, members: DataFrame, percent: int) -> DataFr
             label = np.where(linked, label, len(sets)).min(axis=1)
         return pa.table({"u": nodes[label != np.arange(len(sets))], "v": nodes[label[label != np.arange(len(sets))]]})
 
-    return dealt.join(members, "node").groupBy("home", "i", "j").applyInArrow(compare, "u long, v long")
+    return dealt.join(_named(members, dealt), "node").groupBy("home", "i", "j").applyInArrow(compare, "u long, v long")
 
 
 def _shared_tokens(sets: list[np.ndarray]) -> np.ndarray:
@@ -311,23 +313,43 @@ def _enough(count: str, n: str, m: str, percent: int) -> Column:
     return F.col(count) >= F.least(F.lit(SHARED), F.floor((F.least(n, m) * percent + 99) / 100))
 
 
+def _bitmap(nodes: DataFrame) -> Broadcast:
+    """A bitmap of fixed size that marks all ``nodes``, and few others as long as they are much fewer than its bits."""
+    slots = nodes.select(F.pmod("node", F.lit(BITMAP)).cast("int").alias("slot")).distinct().toPandas()["slot"]
+    bitmap = np.zeros(BITMAP, bool)
+    bitmap[slots.to_numpy(np.int64)] = True
+    return nodes.sparkSession.sparkContext.broadcast(np.packbits(bitmap, bitorder="little"))
+
+
+def _marked(bitmap: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    slot = nodes % BITMAP
+    return (bitmap[slot >> 3] >> (slot & 7) & 1).astype(bool)
+
+
+def _named(members: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The ``members`` that ``nodes`` name, and few others. Token sets are long, so the rest is not to be shuffled."""
+    wanted = _bitmap(nodes)
+
+    @F.pandas_udf("boolean")
+    def may_be_named(node: pd.Series) -> pd.Series:
+        return pd.Series(_marked(wanted.value, node.to_numpy(np.int64)))
+
+    return members.where(may_be_named("node"))
+
+
 def _members(rows: DataFrame, candidates: DataFrame, size: int) -> DataFrame:
     """(node, tokens) of the candidates, six bytes per token.
 
     The texts are read again and filtered by a bitmap of fixed size, so that few others are shuffled.
     """
-    slots = candidates.select(F.pmod("node", F.lit(BITMAP)).cast("int").alias("slot")).distinct().toPandas()["slot"]
-    bitmap = np.zeros(BITMAP, bool)
-    bitmap[slots.to_numpy(np.int64)] = True
-    wanted = rows.sparkSession.sparkContext.broadcast(np.packbits(bitmap, bitorder="little"))
+    wanted = _bitmap(candidates)
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, texts in text_slices(batch, "text"):
                 values, offsets = _token_sets(texts, size)
                 nodes, at = np.unique(_set_keys(values, offsets), return_index=True)
-                slot = nodes % BITMAP
-                kept = (wanted.value[slot >> 3] >> (slot & 7) & 1).astype(bool) & (np.diff(offsets)[at] > 0)
+                kept = _marked(wanted.value, nodes) & (np.diff(offsets)[at] > 0)
                 packed = values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6]
                 sets = [packed[offsets[i] : offsets[i + 1]].tobytes() for i in at[kept]]
                 yield pa.RecordBatch.from_arrays([pa.array(nodes[kept]), pa.array(sets, pa.binary())], names=["node", "tokens"])
@@ -374,7 +396,8 @@ def _verified(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     salted = pairs.withColumn("salt", F.pmod(F.xxhash64("node"), F.lit(SALTS)))
     heads = salted.select(F.col("other").alias("node"), "other", "salt").distinct()
     parts = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    listed = salted.select("node", "other", "salt").unionByName(heads).join(members, "node")
+    listed = salted.select("node", "other", "salt").unionByName(heads)
+    listed = listed.join(_named(members, listed), "node")
     streams = listed.repartition(parts, "other", "salt").sortWithinPartitions("other", "salt", F.col("node") != F.col("other"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -92,3 +92,9 @@ def test_columns_with_clashing_names_stay(spark):
     rows = [(1, "a b c d e f", 5, "x"), (2, "a b c d e f", 6, "y"), (3, None, 7, "z"), (3, None, 7, "z")]
     df = spark.createDataFrame(rows, "doc_id long, text string, id long, _version string")
     assert sorted(map(tuple, similarity_join.keep_first(df).collect())) == [rows[0], rows[2]]
+
+
+def test_only_named_token_sets_are_moved(spark):
+    members = spark.range(-500, 500).selectExpr("id * 7919 AS node", "CAST('tokens' AS BINARY) AS tokens")
+    nodes = members.where("node % 5 = 0").select("node")
+    assert {r.node for r in similarity_join._named(members, nodes).collect()} == {r.node for r in nodes.collect()}
