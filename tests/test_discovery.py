@@ -171,3 +171,11 @@ def test_word_emotion_inference_brute_force(spark):
     lemmas = spark.createDataFrame([("Joy", "l1"), ("Anger", "l2")], "feeling string, lemma string")
     got = {r["word"]: (r["feeling"], r["cooccurrences"], r["messages"]) for r in learning.infer_word_emotions(rows, lemmas).collect()}
     assert got == {"x": ("Anger", 3, 3), "y": ("Anger", 2, 1)}
+
+
+def test_score_propagation_moves_each_word_once_per_block(spark):
+    # made-up messages: 3,000 times the same words in changing pairs
+    messages = spark.range(3000).selectExpr("array('a', concat('w', id % 7)) AS words").coalesce(1)
+    blocks = graph._word_blocks(messages).collect()
+    assert [sorted(b["words"]) for b in blocks] == [["a", *[f"w{i}" for i in range(7)]]]
+    assert sum(blocks[0]["weights"]) == 6000
