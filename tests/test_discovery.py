@@ -1,5 +1,6 @@
 """Graph, similarity and model jobs against brute-force versions on small inputs."""
 
+import random
 from collections import defaultdict
 from itertools import combinations
 
@@ -179,3 +180,14 @@ def test_score_propagation_moves_each_word_once_per_block(spark):
     blocks = graph._word_blocks(messages).collect()
     assert [sorted(b["words"]) for b in blocks] == [["a", *[f"w{i}" for i in range(7)]]]
     assert sum(blocks[0]["weights"]) == 6000
+
+def test_near_duplicates_of_all_sizes_are_found(spark):
+    # made-up word sets: each with a copy that lacks, adds or replaces as many words as similarity allows
+    rng, sets = random.Random(5), {}
+    for i in range(300):
+        words = rng.sample([f"w{j}" for j in range(3000)], 5 + i % 20)
+        sets[2 * i] = set(words)
+        sets[2 * i + 1] = set(words[len(words) // 5 :]) if i % 2 else set(words[len(words) // 9 :]) | {f"x{j}" for j in range(len(words) // 9)}
+    df = spark.createDataFrame([(k, sorted(v)) for k, v in sets.items()], "msg_id long, words array<string>")
+    got = {(r.msg_id_a, r.msg_id_b) for r in similarity.near_duplicates(df).collect()}
+    assert got == set(_brute_jaccard({k: v for k, v in sets.items() if len(v) >= 5}, 0.8))
