@@ -48,9 +48,9 @@ def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     )
 
 
-def write_documents(df: DataFrame, folder: str) -> None:
+def write_documents(df: DataFrame, folder: str, compression: str | None = None) -> None:
     """One JSON document per row (JSON Lines), written by the executors."""
-    df.write.mode("errorifexists").json(folder)
+    df.write.mode("errorifexists").json(folder, compression=compression)
 
 
 def read_documents(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
