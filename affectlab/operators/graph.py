@@ -17,13 +17,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from affectlab.runtime import ensure_checkpoint_dir, materialize, new_run_dir
 
 # Word occurrences in a block of messages, which a task holds in memory.
 BLOCK_WORDS = 1_000_000
+# Edges that a task takes. A graph of fewer is contracted by one task, without a shuffle.
+TASK_EDGES = 100_000
 
 
 def _canonical(edges: DataFrame) -> DataFrame:
@@ -39,19 +41,25 @@ def _fingerprint(edges: DataFrame) -> tuple[int, int]:
     return int(row["n"]), int(row["h"] or 0)
 
 
-def _large_star(e: DataFrame) -> DataFrame:
-    both = e.select("u", "v").unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
+def _both(first: tuple[str, str], second: tuple[str, str], names: tuple[str, str]) -> Column:
+    """Two rows for each one, with the columns ``names``: from the columns ``first`` and from ``second``."""
+    rows = [F.struct(*[F.col(c).alias(n) for c, n in zip(row, names)]) for row in (first, second)]
+    return F.inline(F.array(*rows))
+
+
+def _large_star(e: DataFrame, small: bool = False) -> DataFrame:
+    both = e.select(_both(("u", "v"), ("v", "u"), ("u", "v")))
     low = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
     # every neighbour v above u is re-linked to the smallest node around u
+    low = F.broadcast(low) if small else low
     return _canonical(e.join(low, "u").select(F.col("v").alias("u"), F.col("m").alias("v")))
 
 
-def _small_star(e: DataFrame) -> DataFrame:
+def _small_star(e: DataFrame, small: bool = False) -> DataFrame:
     # canonical edges (u < v): u is a smaller neighbour of v
     low = e.groupBy("v").agg(F.min("u").alias("m"))
-    linked = e.join(low, "v").select(F.col("u").alias("u"), F.col("m").alias("v"))
-    centre = low.select(F.col("v").alias("u"), F.col("m").alias("v"))
-    return _canonical(linked.unionByName(centre))
+    low = F.broadcast(low) if small else low
+    return _canonical(e.join(low, "v").select(_both(("u", "m"), ("v", "m"), ("u", "v"))))
 
 
 def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
@@ -61,16 +69,15 @@ def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
     e = _canonical(edges).checkpoint()
     fp = _fingerprint(e)
     while True:
-        nxt = _small_star(_large_star(e)).checkpoint()
+        e, small = e.coalesce(fp[0] // TASK_EDGES + 1), fp[0] < TASK_EDGES
+        nxt = _small_star(_large_star(e, small), small).checkpoint()
         nfp = _fingerprint(nxt)
         e = nxt
         if nfp == fp:
             break
         fp = nfp
     # converged: every edge joins a node to the centre (smallest node) of its star
-    members = e.select(F.col("v").alias("node"), F.col("u").alias("component"))
-    centres = e.select(F.col("u").alias("node"), F.col("u").alias("component"))
-    return members.unionByName(centres).distinct()
+    return e.select(_both(("v", "u"), ("u", "u"), ("node", "component"))).distinct()
 
 
 def propagate_scores(

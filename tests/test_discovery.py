@@ -42,6 +42,17 @@ def test_components_on_a_long_chain_and_stars(spark):
     assert got == _union_find(edges)
 
 
+def test_few_edges_are_contracted_without_a_shuffle(spark):
+    edges = spark.range(0, 100, 1, 8).selectExpr("id AS u", "id + 1 AS v").checkpoint().coalesce(1)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the size of the graph were overestimated
+    try:
+        plan = graph._small_star(graph._large_star(edges, True), True)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "hashpartitioning" not in plan
+
+
 def test_hashtag_components_match_brute_force(spark, sf001):
     tags = messages.extract_hashtags(spark, sf001).select("msg_id", "hashtag").distinct().collect()
     per_msg = defaultdict(set)
