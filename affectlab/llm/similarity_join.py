@@ -297,9 +297,12 @@ def keep_first(df: DataFrame, key: str = "doc_id", column: str = "text", size: i
     order = F.min(F.struct(F.col("id").isNull(), F.col("id"), F.col("version")))
     first = placed.where("n > 0").groupBy("group").agg(order.alias("f")).select("f.id", "f.version")
     kept = first.unionByName(placed.where("n = 0").select("id", "version").distinct())
+    # The join and the removal of repeated rows are dealt by one column, so that texts are shuffled once.
+    kept = kept.withColumn("place", F.xxhash64("id", "version"))
     rows = df.select(F.struct("*").alias("row"), F.col(key).alias("own"), F.xxhash64(column).alias("text"))
-    chosen = rows.join(kept, F.col("own").eqNullSafe(F.col("id")) & (F.col("text") == F.col("version")))
-    return chosen.dropDuplicates(["own", "text"]).select("row.*")
+    chosen = rows.withColumn("place", F.xxhash64("own", "text")).join(kept, "place")
+    chosen = chosen.where(F.col("own").eqNullSafe(F.col("id")) & (F.col("text") == F.col("version")))
+    return chosen.dropDuplicates(["place", "own", "text"]).select("row.*")
 
 
 def _length(n: np.ndarray, percent: int) -> np.ndarray:

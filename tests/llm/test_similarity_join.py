@@ -98,3 +98,10 @@ def test_only_named_token_sets_are_moved(spark):
     members = spark.range(-500, 500).selectExpr("id * 7919 AS node", "CAST('tokens' AS BINARY) AS tokens")
     nodes = members.where("node % 5 = 0").select("node")
     assert {r.node for r in similarity_join._named(members, nodes).collect()} == {r.node for r in nodes.collect()}
+
+
+def test_texts_are_shuffled_once(spark):
+    df = spark.createDataFrame([(1, "a b c"), (1, "a b c"), (2, "d e f"), (None, "")], "doc_id long, text string")
+    kept = similarity_join.keep_first(df)
+    assert "hashpartitioning(own" not in kept._jdf.queryExecution().executedPlan().toString()
+    assert sorted(kept.collect(), key=str) == sorted(df.distinct().collect(), key=str)
