@@ -21,6 +21,11 @@ def test_a_word_is_looked_up_once_per_block(spark):
     assert [(r.messages, r.entries) for r in got] == [(200, 3)]
 
 
+def test_stored_blocks_are_compressed_closely(spark):
+    stored = blocks.in_blocks(_messages(spark, [(1, "joy", ["a", "b"])])).inputFiles()
+    assert stored and all(name.endswith(".zstd.parquet") for name in stored)
+
+
 def test_scores_of_messages(spark):
     scores = spark.createDataFrame(SCORES, "lemma string, lexical_resource string, score double")
     messages = _messages(spark, [(1, "joy", ["a", "b", "a"]), (2, None, ["b", "z"]), (3, "joy", []), (4, "joy", None), (5, "joy", ["z"])])
