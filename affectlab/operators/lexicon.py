@@ -49,9 +49,9 @@ def single_words(tokens: DataFrame) -> DataFrame:
 
 def lexicon_counts(words: DataFrame) -> DataFrame:
     """(feeling, lemma, lexical_resource, file_name, count) per word-list file."""
-    return words.groupBy("feeling", "file_name", "lemma").agg(
-        F.first("lexical_resource").alias("lexical_resource"), F.count("*").alias("count")
-    ).select("feeling", "lemma", "lexical_resource", "file_name", "count")
+    # the file name gives the resource; as a key it lets Spark count in a hash table instead of sorting all words
+    counts = words.groupBy("feeling", "file_name", "lemma", "lexical_resource").agg(F.count("*").alias("count"))
+    return counts.select("feeling", "lemma", "lexical_resource", "file_name", "count")
 
 
 def feeling_totals(counts: DataFrame) -> DataFrame:

@@ -331,7 +331,7 @@ def message_analysis(spark: SparkSession, root: str, out_dir: str | None = None)
 # Layout of a refreshable store (nothing is ever rewritten or deleted):
 #   word_deliveries/d=<seq>/    the word-list lines of one delivery
 #   score_deliveries/d=<seq>/   the score lines of one delivery
-#   lexicon/d=<seq>/feeling=<F>/  the lexicon rows of the emotions recomputed by a delivery
+#   lexicon/d=<seq>/            the lexicon rows of the emotions recomputed by a delivery
 #   manifest/d=<seq>/           the emotions recomputed by that delivery (possibly to nothing)
 # The current version of a file is its latest delivery; the current rows of an emotion
 # are those of the latest delivery that recomputed it.
@@ -426,7 +426,8 @@ def refresh_lexicon(
         affected = affected.unionByName(part)
     affected = materialize(affected.distinct())
     recomputed = build_lexicon(scanned.join(affected, "feeling", "left_semi"), lex_sources.score_scan(scores))
-    recomputed.write.mode("errorifexists").partitionBy("feeling").parquet(f"{store_dir}/lexicon/d={seq}")
+    # no folder per emotion: Spark would sort all rows of a task by emotion before it writes them
+    recomputed.write.mode("errorifexists").parquet(f"{store_dir}/lexicon/d={seq}")
     # the manifest is written last: it marks the delivery as committed
     affected.write.mode("errorifexists").parquet(f"{store_dir}/manifest/d={seq}")
     return current_lexicon(spark, store_dir)

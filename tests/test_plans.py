@@ -68,3 +68,7 @@ def test_feeling_table_needs_no_scores(spark, sf0001):
 
 def test_lexicon_scans_the_word_lists_once(spark, sf0001):
     assert "word_list_lines" not in _plan(lexicon.build_lexicon(spark, sf0001))  # all parts read the stored counts
+
+
+def test_lexicon_words_are_counted_without_sorting(spark, sf0001):
+    assert "SortAggregate" not in _plan(lexicon.lexicon_counts(spark, sf0001))
