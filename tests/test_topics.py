@@ -3,6 +3,9 @@
 import math
 import random
 
+import numpy as np
+
+from affectlab.operators import topics
 from affectlab.operators.topics import topics_by_feeling
 
 SCHEMA = "feeling string, words array<string>"
@@ -33,3 +36,22 @@ def test_planted_topics_and_their_feelings(spark):
 def test_no_frequent_word(spark):
     assert topics_by_feeling(spark.createDataFrame([("joy", ["a", "a", "a"]), ("joy", ["b"])], SCHEMA)).count() == 0
     assert topics_by_feeling(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_messages_worked_out_together_match_single_ones():
+    rng = np.random.default_rng(3)
+    factors, prior = rng.random((40, 4)), np.full(4, 0.25)
+    lengths = np.array([1, 7, 3, 30])
+    words = rng.integers(0, 40, lengths.sum())
+    together = topics.message_topics(words, lengths, factors, prior)
+    assert np.allclose(together.sum(axis=1), lengths + 1)
+    for own, weights in zip(np.split(words, lengths.cumsum()[:-1]), together):
+        assert np.allclose(weights, topics.message_topics(own, np.array([len(own)]), factors, prior)[0])
+
+
+def test_every_message_is_in_one_batch(spark):
+    rows = spark.createDataFrame([("joy", ["a", "x", "b", "a"])] * 9 + [("fear", ["x"])], SCHEMA).coalesce(1)
+    assert topics.frequent_words(rows, 2, 3) == ["a", "x"]
+    got = topics._numbered(rows, ["a", "b"], 3).collect()
+    assert sorted(r.batch for r in got) == [0, 0, 0, 1, 1, 1, 2, 2, 2]
+    assert all(r.words == [0, 1, 0] and r.feeling == "joy" for r in got)
